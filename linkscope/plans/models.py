@@ -85,11 +85,12 @@ def stack_pipeline(bases: list[str], meta: str, slots: list[str], weight_col: st
 
 
 def stack_from_fitted(fitted: dict[str, PipelineModel], order: list[str], train: DataFrame,
-                      slots: list[str], weight_col: str | None = None) -> PipelineModel:
-    """Stacks already fitted single-model pipelines under a logistic regression."""
+                      slots: list[str], weight_col: str | None = None, meta: str = "lr") -> PipelineModel:
+    """Stacks already fitted single-model pipelines (used as they are) under a meta model."""
     stages = [assembler(slots)]
     for i, name in enumerate(order):
         model = fitted[name].stages[-1].copy()
+        model.setFeaturesCol(FEATURES)
         p = f"base{i}_{name}"
         model.setPredictionCol(f"{p}_prediction").setRawPredictionCol(f"{p}_raw")
         if hasattr(model, "setProbabilityCol"):
@@ -98,8 +99,8 @@ def stack_from_fitted(fitted: dict[str, PipelineModel], order: list[str], train:
     meta_in = [f"base{i}_{b}_prediction" for i, b in enumerate(order)] + [FEATURES]
     stages.append(VectorAssembler(inputCols=meta_in, outputCol="meta_features"))
     head = PipelineModel(stages=stages)
-    meta = classifier("lr", features_col="meta_features", weight_col=weight_col).fit(head.transform(train))
-    return PipelineModel(stages=stages + [meta])
+    meta_model = classifier(meta, features_col="meta_features", weight_col=weight_col).fit(head.transform(train))
+    return PipelineModel(stages=stages + [meta_model])
 
 
 def base_prediction_cols(model: PipelineModel) -> list[str]:
