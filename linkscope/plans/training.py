@@ -20,7 +20,7 @@ from linkscope.operators import metrics
 from linkscope.operators.sampling import class_weights, downsample, split
 from linkscope.plans import models as M
 from linkscope.plans.features import feature_table
-from linkscope.workspace import scratch_path
+from linkscope.workspace import checkpoint_dir, scratch_path
 
 METRIC_COLS = ["accuracy", "precision", "recall", "f1", "auc"]
 
@@ -89,7 +89,8 @@ def _train_models(spark: SparkSession, data_dir: str, names: list[str], weighted
             train = downsample(train)
         elif balance == "smote":
             from linkscope.operators.smote import balance_features
-            train = balance_features(train, FULL40)
+            checkpoint_dir(spark)
+            train = balance_features(train, FULL40).checkpoint()
         with persisted(train):
             return fit_compare(spark, train, test, names, FULL40, weight_col,
                                save_dir=scratch_path(spark, "models"))
@@ -283,3 +284,27 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     name, grid = first_accepted_search(spark, data_dir, "grid")
     _, report = run_tuning(spark, data_dir, name, grid, "cv")
     return _rows(spark, report, "params map<string,string>, auc double, is_best boolean")
+
+
+def experiment_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rf, gbt, lr and their stack, once with class weights and once with oversampling.
+
+    The stack is a logistic regression over the three fitted bases' 0/1
+    predictions (order rf, lr, gbt) followed by the features, weighted under
+    'weights'. Only training rows are balanced; the test side is untouched.
+    """
+    from linkscope.operators.smote import balance_features
+    checkpoint_dir(spark)
+    out = []
+    with feature_sides(spark, data_dir) as (train, test):
+        for balancing in ("weights", "smote"):
+            if balancing == "weights":
+                rows, weight_col = class_weights(train), "class_weight"
+            else:
+                rows, weight_col = balance_features(train, FULL40).checkpoint(), None
+            with persisted(rows):
+                fitted = {n: M.single_pipeline(n, FULL40, weight_col).fit(rows) for n in M.MODEL_NAMES}
+                fitted["stack"] = M.stack_from_fitted(fitted, ["rf", "lr", "gbt"], rows, FULL40, weight_col)
+                for name in ("rf", "gbt", "lr", "stack"):
+                    out.append((balancing, name, *metric_row(fitted[name], test, name)))
+    return _rows(spark, out, "balancing string, " + _METRICS_SCHEMA)
