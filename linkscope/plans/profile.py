@@ -104,32 +104,21 @@ def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def correlation_matrix(features: DataFrame, names: list[str]) -> DataFrame:
     """Pearson r of every ordered pair of columns, long form, NULL when constant.
 
-    One aggregation pass computes every sum and co-moment needed, so the
-    cost is a single scan with partial aggregation whatever the row count;
-    only the k x k moments reach the result.
+    Spark ML's correlation runs one distributed tree aggregation of the
+    assembled vectors; only the k x k matrix reaches the driver, whatever
+    the row count.
     """
-    x = features.select(*[F.col(n).cast("double").alias(f"x{i}") for i, n in enumerate(names)])
-    k = len(names)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.avg(f"x{i}").alias(f"m{i}") for i in range(k)]
-    moments = x.agg(*aggs).collect()[0]
-    n = moments["n"]
-    centered = x.select(*[(F.col(f"x{i}") - F.lit(moments[f"m{i}"] or 0.0)).alias(f"c{i}") for i in range(k)])
-    co = [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"s{i}_{j}") for i in range(k) for j in range(i, k)]
-    s = centered.agg(*co).collect()[0]
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+    vec = VectorAssembler(inputCols=list(names), outputCol="_v").transform(
+        features.select(*[F.col(n).cast("double").alias(n) for n in names])).select("_v")
+    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
     rows = []
-    for i in range(k):
-        for j in range(k):
-            a, b = min(i, j), max(i, j)
-            sii, sjj, sij = s[f"s{i}_{i}"], s[f"s{j}_{j}"], s[f"s{a}_{b}"]
-            r = None
-            if n and sii and sjj and sii > 0 and sjj > 0:
-                r = max(-1.0, min(1.0, sij / (sii * sjj) ** 0.5))
-                if i == j:
-                    r = 1.0
-            rows.append((names[i], names[j], r))
-    spark = features.sparkSession
-    return spark.createDataFrame(rows, "feature_a string, feature_b string, r double")
+    for i, a in enumerate(names):
+        for j, b in enumerate(names):
+            r = float(matrix[i][j])
+            rows.append((a, b, None if r != r else max(-1.0, min(1.0, r))))
+    return features.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
 
 def feature_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

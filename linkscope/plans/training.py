@@ -48,7 +48,8 @@ def feature_sides(spark: SparkSession, data_dir: str, slots: str = "full40"):
     The table is featurized once and kept (memory, spilling to disk); both
     sides are filters over it, so fits and evaluations never featurize again.
     """
-    table = labelled_features(spark, data_dir, slots)
+    # Iterative fits read the table many times: spread it over every core once.
+    table = labelled_features(spark, data_dir, slots).repartition(spark.sparkContext.defaultParallelism)
     with persisted(table):
         yield split(table)
 
