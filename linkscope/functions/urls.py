@@ -103,6 +103,42 @@ def url_parts(url: Column) -> Column:
     )
 
 
+def with_parts(df, url_col: str, out: str):
+    """Adds struct column ``out`` = ``(scheme, host, path, valid)`` of ``url_col``.
+
+    Same rules as :func:`url_parts`, but each intermediate (sanitized text,
+    regex groups, host info) is its own projection, so every regex runs once
+    per row instead of once per place that reads it.
+    """
+    t = [f"_{out}_{k}" for k in ("s", "scheme", "auth", "rpath", "valid", "rhost")]
+    s_, scheme, auth, rpath, valid, rhost = (F.col(c) for c in t)
+    df = df.withColumn(t[0], sanitize(F.coalesce(F.col(url_col), _lit(""))))
+    df = df.withColumns({
+        t[1]: F.lower(F.regexp_extract(s_, URL_PATTERN, 1)),
+        t[2]: F.regexp_extract(s_, URL_PATTERN, 2),
+        t[3]: F.regexp_extract(s_, URL_PATTERN, 3),
+    }).drop(t[0])
+    has_open, has_close = F.instr(auth, "[") > 0, F.instr(auth, "]") > 0
+    bracketed = F.regexp_extract(auth, r"\[([^\]]*)", 1)
+    hostinfo = F.substring_index(auth, "@", -1)
+    df = df.withColumns({
+        t[4]: (has_open == has_close) & (~has_open | bracketed.rlike(IPV6_PATTERN)),
+        t[5]: F.when(F.instr(hostinfo, "[") > 0, F.regexp_extract(hostinfo, r"\[([^\]]*)", 1))
+               .otherwise(F.substring_index(hostinfo, ":", 1)),
+    }).drop(t[2])
+    pct = F.instr(rhost, "%")
+    host = F.when(pct > 0, F.concat(F.lower(F.substring_index(rhost, "%", 1)), _substr_from(rhost, pct))) \
+        .otherwise(F.lower(rhost))
+    path = F.when(scheme.isin(PARAM_SCHEMES), F.regexp_replace(rpath, r";[^/]*\z", "")).otherwise(rpath)
+    empty = _lit("")
+    return df.withColumn(out, F.struct(
+        F.when(valid, scheme).otherwise(empty).alias("scheme"),
+        F.when(valid, host).otherwise(empty).alias("host"),
+        F.when(valid, path).otherwise(empty).alias("path"),
+        valid.alias("valid"),
+    )).drop(*t[1:])
+
+
 def _substr_from(s: Column, pos: Column) -> Column:
     """``s`` from 1-based position ``pos`` to its end."""
     return F.call_function("substr", s, pos)

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkscope.functions.lexical import DNS_FEATURES
-from linkscope.functions.urls import ensure_scheme, url_parts
+from linkscope.functions.urls import ensure_scheme, with_parts
 from linkscope.operators.joins import lookup_join
 
 OK = "ok"
@@ -97,9 +97,9 @@ def with_dns_host(rows: DataFrame, url_col: str = "url", out: str = "dns_host")
     The two parses (of the URL, then of its lookup form) are separate
     projections, so neither is re-evaluated for every field read from it.
     """
-    first = rows.withColumn("_p0", url_parts(F.col(url_col)))
+    first = with_parts(rows, url_col, "_p0")
     lookup_form = first.withColumn("_dns_url", ensure_scheme(F.col(url_col), F.col("_p0"))).drop("_p0")
-    second = lookup_form.withColumn("_p1", url_parts(F.col("_dns_url"))).drop("_dns_url")
+    second = with_parts(lookup_form, "_dns_url", "_p1").drop("_dns_url")
     host = F.regexp_replace(F.col("_p1.host"), r"\.\z", "")
     return second.withColumn(out, F.when(F.col("_p1.valid") & (F.col("_p1.host") != ""), host)).drop("_p1")
 

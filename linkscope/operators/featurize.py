@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkscope.functions.lexical import (
     DNS_FEATURES, LEGACY_SYMBOL_NAMES, LEXICAL35, SLOT_ORDERS, lexical_features,
 )
-from linkscope.functions.urls import url_parts
+from linkscope.functions.urls import with_parts
 from linkscope.operators import dns as dns_ops
 
 _U = "_u"
@@ -17,7 +17,7 @@ _P = "_parts"
 
 def with_url_parts(df: DataFrame, url_col: str = "url") -> DataFrame:
     """Adds ``scheme``, ``host``, ``path`` and ``valid`` of the URL column."""
-    return df.withColumn(_P, url_parts(F.col(url_col))).select(
+    return with_parts(df, url_col, _P).select(
         *df.columns, f"{_P}.scheme", f"{_P}.host", f"{_P}.path", f"{_P}.valid")
 
 
@@ -28,8 +28,7 @@ def with_lexical_features(df: DataFrame, url_col: str = "url", names: list[str]
     once per row however many features read the parse.
     """
     wanted = names if names is not None else LEXICAL35
-    staged = df.select("*", F.coalesce(F.col(url_col), F.lit("")).alias(_U),
-                       url_parts(F.col(url_col)).alias(_P))
+    staged = with_parts(df.withColumn(_U, F.coalesce(F.col(url_col), F.lit(""))), url_col, _P)
     exprs = lexical_features(F.col(_U), F.col(_P))
     return staged.withColumns({n: exprs[n] for n in wanted}).drop(_U, _P)
 

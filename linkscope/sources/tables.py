@@ -70,8 +70,15 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; rows sharing the key are copies of each other."""
-    return df.dropDuplicates([key])
+    """One row per key; rows sharing the key are copies of each other.
+
+    Because copies agree in every column, whole-row de-duplication gives the
+    same rows as keeping one per key, and it runs as a hash aggregation over
+    the columns (partially on the map side) with no sort.
+    """
+    if key not in df.columns:
+        raise ValueError(f"no key column {key!r}")
+    return df.distinct()
 
 
 def labelled_rows(raw: DataFrame) -> DataFrame:
