@@ -49,6 +49,16 @@ def dns_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns_ops.status_summary(tables.dns_answers(spark, data_dir))
 
 
+# Oracle of dns_status_summary, for tests.
+DNS_STATUS_SUMMARY_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM dns_answers)
+SELECT status, CAST(count(DISTINCT lookup_id) AS BIGINT) AS n_lookups,
+       CAST(count(DISTINCT regexp_replace(lower(host), '\.$', '')) AS BIGINT) AS n_hosts,
+       CAST(count(address) AS BIGINT) AS n_answers
+FROM r GROUP BY status
+"""
+
+
 def dns_pending_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts the resolver still has to look up, so a restarted job resumes."""
     hosts = dns_lookup_hosts(spark, data_dir)

@@ -93,6 +93,45 @@ FROM c WHERE lab IN (0, 1) GROUP BY 1
 """
 
 
+# Clean feed rows for the oracle statements below: one row per _c0, label cleaned.
+_CLEAN_FEED_SQL = r"""
+WITH r AS (SELECT DISTINCT ON (_c0) _c0, url, label AS raw_label FROM url_feed),
+t AS (SELECT _c0, url, trim(raw_label, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)) AS lt FROM r),
+f AS (SELECT _c0, url, CASE WHEN regexp_full_match(lt, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                            THEN CAST(lt AS DOUBLE) END AS d FROM t),
+clean AS (SELECT _c0, url, CASE WHEN d > -2147483649.0 AND d < 2147483648.0 THEN CAST(trunc(d) AS INTEGER) END AS label
+          FROM f)
+"""
+
+# Oracle of class_distribution, for tests.
+CLASS_DISTRIBUTION_SQL = _CLEAN_FEED_SQL + """
+SELECT label, CAST(count(*) AS BIGINT) AS n_rows FROM clean GROUP BY label
+"""
+
+# Oracle of label_conflicts, for tests.
+LABEL_CONFLICTS_SQL = _CLEAN_FEED_SQL + """
+SELECT url, CAST(count(*) AS BIGINT) AS n_rows, CAST(sum(label) AS BIGINT) AS n_label_1
+FROM clean WHERE label IN (0, 1) AND url IS NOT NULL GROUP BY url
+HAVING sum(label) > 0 AND sum(label) < count(*)
+"""
+
+# Oracle of duplicate_url_report, for tests.
+DUPLICATE_URL_REPORT_SQL = _CLEAN_FEED_SQL + """
+SELECT url, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT label) AS BIGINT) AS n_labels,
+       CAST(count(*) * count(*) AS BIGINT) AS join_rows
+FROM clean WHERE url IS NOT NULL GROUP BY url HAVING count(*) >= 2
+"""
+
+# Oracle of imbalance_ratio, for tests.
+IMBALANCE_RATIO_SQL = _CLEAN_FEED_SQL + """
+SELECT CAST(count(*) FILTER (WHERE label = 0) AS BIGINT) AS n_label_0,
+       CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS n_label_1,
+       CASE WHEN count(*) FILTER (WHERE label = 1) > 0
+            THEN CAST(trunc(count(*) FILTER (WHERE label = 0) / count(*) FILTER (WHERE label = 1)) AS BIGINT) END AS ratio
+FROM clean
+"""
+
+
 def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legitimate over phishing rows, truncated toward zero."""
     counts = clean_rows(spark, data_dir).agg(
