@@ -1,5 +1,8 @@
 """Label cleaning and profiling queries, checked against DuckDB and by hand."""
 
+import importlib
+
+import pytest
 from pyspark.sql import functions as F
 
 from linkscope.functions.labels import clean_label
@@ -13,7 +16,7 @@ def test_dirty_labels(spark):
 
 
 def _sorted(rows):
-    return sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows)
+    return sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in rows), key=repr)
 
 
 def test_prefix_rate_matches_sql(spark, small_dir, duck):
@@ -59,3 +62,21 @@ def test_missing_values_odd_table(spark, data_root):
     got = {r["column_name"]: r for r in missing_values(spark, odd).collect()}
     assert set(got) == {"_c0", "url", "label"}
     assert got["url"]["n_nan"] is None
+
+
+ORACLES = [
+    ("linkscope.plans.profile", "class_distribution", "CLASS_DISTRIBUTION_SQL"),
+    ("linkscope.plans.profile", "label_conflicts", "LABEL_CONFLICTS_SQL"),
+    ("linkscope.plans.profile", "duplicate_url_report", "DUPLICATE_URL_REPORT_SQL"),
+    ("linkscope.plans.profile", "imbalance_ratio", "IMBALANCE_RATIO_SQL"),
+    ("linkscope.plans.dns", "dns_status_summary", "DNS_STATUS_SUMMARY_SQL"),
+    ("linkscope.plans.evaluation", "calibration_bins", "CALIBRATION_BINS_SQL"),
+]
+
+
+@pytest.mark.parametrize("module,query,sql", ORACLES)
+def test_query_matches_sql(spark, small_dir, duck, module, query, sql):
+    mod = importlib.import_module(module)
+    got = sorted(_sorted(getattr(mod, query)(spark, small_dir).collect()), key=repr)
+    want = sorted(_sorted(duck.execute(getattr(mod, sql)).fetchall()), key=repr)
+    assert got == want
