@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linkscope.functions import lexical as lx
 from linkscope.functions.labels import is_binary
 from linkscope.functions.urls import ensure_scheme as ensure_scheme_expr
-from linkscope.functions.urls import url_parts as url_parts_expr
+from linkscope.functions.urls import with_parts
 from linkscope.functions.urls import url_prefix as url_prefix_expr
 from linkscope.operators.featurize import (
     feature_array, featurize, rename_legacy_columns, with_lexical_features,
@@ -29,14 +29,14 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheme, host, path and validity of every feed URL."""
-    rows = _rows(spark, data_dir)
-    return rows.select("_c0", url_parts_expr(F.col("url")).alias("p")).select(
+    return with_parts(_rows(spark, data_dir), "url", "p").select(
         "_c0", "p.scheme", "p.host", "p.path", "p.valid")
 
 
 def ensure_scheme(spark: SparkSession, data_dir: str) -> DataFrame:
     """The form of each URL used for DNS lookups."""
-    return _rows(spark, data_dir).select("_c0", ensure_scheme_expr(F.col("url")).alias("dns_url"))
+    parsed = with_parts(_rows(spark, data_dir), "url", "p")
+    return parsed.select("_c0", ensure_scheme_expr(F.col("url"), F.col("p")).alias("dns_url"))
 
 
 def url_prefix(spark: SparkSession, data_dir: str, prefixes: list[str] | None = None) -> DataFrame:
@@ -107,6 +107,12 @@ def raw_url_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.feed(spark, data_dir).select("url", clean_label(F.col("label")).alias("label"))
 
 
+# Text form of processed tables: every value quoted, white space kept, and
+# NULL written as U+0001 so that it stays apart from the empty URL.
+_CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+                "nullValue": "\u0001"}
+
+
 # Column types of a processed feature table, by name.
 def processed_schema(slots: str) -> list[tuple[str, str]]:
     base = [("_c0", "bigint"), ("url", "string"), ("label", "int")]
@@ -123,8 +129,7 @@ def read_processed(spark: SparkSession, path: str, slots: str = "core36") -> Dat
     if path.endswith(".parquet"):
         df = spark.read.parquet(path)
     elif path.endswith(".csv"):
-        df = (spark.read.option("header", True).option("multiLine", True)
-              .option("escape", '"').csv(path))
+        df = spark.read.options(header=True, multiLine=True, **_CSV_OPTIONS, emptyValue="").csv(path)
     else:
         raise ValueError(f"unsupported feature table format: {path!r} (use .parquet or .csv)")
     df = rename_legacy_columns(df)
@@ -138,8 +143,7 @@ def write_processed(df: DataFrame, path: str, legacy_names: bool = False) -> Non
     if path.endswith(".parquet"):
         df.write.mode("overwrite").parquet(path)
     elif path.endswith(".csv"):
-        (df.write.mode("overwrite").option("header", True).option("escape", '"')
-         .option("quoteAll", True).csv(path))
+        df.write.mode("overwrite").options(header=True, quoteAll=True, **_CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported feature table format: {path!r} (use .parquet or .csv)")
 

@@ -125,3 +125,25 @@ def test_prefix_buckets(spark):
         ["other", "other", "https", "jvvru", "jvvr", "http", "other"]
     old = [r[0] for r in df.select(url_prefix(F.col("url"), ["http", "jvvru", "jvvr"])).collect()]
     assert "https" not in old
+
+
+def test_processed_table_round_trips(spark, data_root):
+    import os
+    from pyspark.sql import functions as F
+    from linkscope.functions.lexical import CORE36
+    from linkscope.plans.features import featurize_core36, read_processed, write_processed
+    odd = os.path.join(data_root, "odd")
+    original = featurize_core36(spark, odd)
+    base = os.path.join(spark.sparkContext.getCheckpointDir(), "roundtrip")
+    for suffix in (".csv", ".parquet"):
+        path = base + suffix
+        write_processed(original, path, legacy_names=True)
+        back = read_processed(spark, path, "core36")
+        assert back.columns == ["_c0", "url", "label", *CORE36]
+        a = original.select("_c0", "url", "label", *[c for c in CORE36 if c != "url_entropy"],
+                            F.round("url_entropy", 9).alias("e"))
+        b = back.select("_c0", "url", "label", *[c for c in CORE36 if c != "url_entropy"],
+                        F.round("url_entropy", 9).alias("e"))
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, suffix
+    with pytest.raises(ValueError):
+        read_processed(spark, base + ".json")
