@@ -266,16 +266,31 @@ def run_tuning(spark: SparkSession, data_dir: str, name: str, grid: dict, method
     return summary, report
 
 
-def tune_cv(spark: SparkSession, data_dir: str, max_candidates: int | None = None) -> DataFrame:
-    """3-fold cross-validated search over the earliest accepted grid request."""
-    name, grid = first_accepted_search(spark, data_dir, "grid")
+def _search_space(spark: SparkSession, data_dir: str, search_type: str, preset: str | None):
+    """A preset grid by model name (opt-in), else the earliest accepted request's grid."""
+    if preset is not None:
+        if preset not in M.PRESET_GRIDS:
+            raise ValueError(f"no preset grid for {preset!r}")
+        return preset, M.PRESET_GRIDS[preset]
+    return first_accepted_search(spark, data_dir, search_type)
+
+
+def tune_cv(spark: SparkSession, data_dir: str, max_candidates: int | None = None,
+            preset: str | None = None) -> DataFrame:
+    """3-fold cross-validated search over the earliest accepted grid request.
+
+    ``preset='rf'`` (or gbt, lr) searches that model's preset grid instead;
+    with ``max_candidates`` a seeded sample of it.
+    """
+    name, grid = _search_space(spark, data_dir, "grid", preset)
     summary, _ = run_tuning(spark, data_dir, name, grid, "cv", max_candidates)
     return _rows(spark, [summary], _TUNE_SCHEMA)
 
 
-def tune_holdout(spark: SparkSession, data_dir: str, max_candidates: int | None = None) -> DataFrame:
-    """Single-holdout search over the earliest accepted random-search request."""
-    name, grid = first_accepted_search(spark, data_dir, "random")
+def tune_holdout(spark: SparkSession, data_dir: str, max_candidates: int | None = None,
+                 preset: str | None = None) -> DataFrame:
+    """Single-holdout search over the earliest accepted random-search request (or a preset grid)."""
+    name, grid = _search_space(spark, data_dir, "random", preset)
     summary, _ = run_tuning(spark, data_dir, name, grid, "holdout", max_candidates)
     return _rows(spark, [summary], _TUNE_SCHEMA)
 

@@ -27,7 +27,7 @@ def test_train_lr_and_reload(spark, data_root):
         M.load_model(spark, folder, "rf")
 
 
-def test_grid_coercion():
+def test_grid_coercion(spark):
     from linkscope.plans import models as M
     grid = M.typed_grid("lr", [("standardization", [" true", "False"]), ("maxIter", ["5", "5.0", "2e1"])])
     assert grid == {"standardization": [True, False], "maxIter": [5, 20]}
@@ -42,3 +42,12 @@ def test_request_intake(spark, small_dir):
     rows = {r["request_id"]: r for r in train_request_intake(spark, small_dir).collect()}
     assert all((r["reason"] is None) == r["accepted"] for r in rows.values())
     assert all(r["n_candidates"] >= 1 for r in expand_user_grid(spark, small_dir).collect())
+
+
+def test_preset_grid_sample_is_seeded(spark):
+    from linkscope.plans import models as M
+    assert M.n_candidates(M.PRESET_GRIDS["rf"]) == 1296
+    assert M.n_candidates(M.PRESET_GRIDS["lr"]) == 216
+    a = M.param_maps("rf", M.PRESET_GRIDS["rf"], max_candidates=4)
+    b = M.param_maps("rf", M.PRESET_GRIDS["rf"], max_candidates=4)
+    assert len(a) == 4 and [M.params_text(m) for m in a] == [M.params_text(m) for m in b]
