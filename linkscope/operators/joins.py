@@ -34,6 +34,9 @@ def lookup_join(
     """Left outer join of ``left`` to ``right``, which has at most one row per ``key``.
 
     Every row of ``left`` comes out exactly once. NULL keys never match.
+    ``right`` is counted once for the size check; beyond the limit ``left``
+    is read twice (once to count its hot keys), so persist it first when it
+    is expensive to recompute.
     """
     if right.count() <= max_broadcast_rows:
         return left.join(F.broadcast(right), key, "left")
