@@ -259,15 +259,14 @@ def n_candidates(grid: dict[str, list]) -> int:
 
 
 def tune(name: str, train: DataFrame, slots: list[str], grid: dict[str, list], method: str = "cv",
-         max_candidates: int | None = None, parallelism: int | None = None):
+         max_candidates: int | None = None, parallelism: int = 4):
     """Searches a grid by 3-fold cross-validation (``cv``) or one 80/20 holdout.
 
     Candidates are scored by ROC AUC of P(phishing). Up to ``parallelism``
-    candidates fit at once (default: one per core of the cluster). Returns
-    the fitted search model, the list of candidate maps and their scores.
+    candidates fit at once; each fit is itself distributed, so a few at a
+    time keep the cluster busy without fits starving each other. Returns the
+    fitted search model, the list of candidate maps and their scores.
     """
-    if parallelism is None:
-        parallelism = max(1, train.sparkSession.sparkContext.defaultParallelism)
     est = classifier(name)
     maps = param_maps(name, grid, est, max_candidates)
     pipe = Pipeline(stages=[assembler(slots), est])
