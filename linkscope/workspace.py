@@ -27,7 +27,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {_CONF} to a folder shared by the cluster")
     folder = tempfile.mkdtemp(prefix="linkscope-")
-    spark.conf.set(_CONF, folder)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
 
