@@ -4,8 +4,8 @@ Each language gets a Zstandard raw-content dictionary made of sample texts. A
 text is encoded once with every dictionary; the language whose dictionary
 gives the smallest output wins. Long texts are encoded in blocks, so that the
 dictionary counts throughout the text and not only at its start. Where outputs are
-equally small, which happens with texts of a few words, a slower coder that finds
-shorter matches decides.
+equally small, which happens with texts too short to be compressed at all, the text
+is repeated and a slower coder that finds shorter matches decides.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class LanguageModel:
             return UNKNOWN, 0.0, 0.0
         ranked = self.sizes(text, self.level)
         if len(ranked) > 1 and ranked[0][0] == ranked[1][0]:
-            ranked = self.sizes(text, self.careful_level)
+            ranked = self.sizes(f"{text} " * 8, self.careful_level)
         best = ranked[0][0]
         odds = sum(math.exp(max(-700.0, (best - n) / BYTES_PER_NAT)) for n, _ in ranked)
         margin = (ranked[1][0] - best) / ranked[1][0] if len(ranked) > 1 else 1.0
