@@ -8,7 +8,9 @@ What is shuffled is kept small. Within a slice of the corpus, repeats are found
 at once, so a passage that stands in a third of all documents leaves each slice a
 single time. Windows go to buckets by the smallest hash of the shorter windows
 inside them; equal windows have equal minima, and neighbours mostly share theirs,
-so they travel as runs with one position for several hashes.
+so they travel as runs with one position for several hashes. Minima that a sample
+shows to be very common, as those of a line that stands on every page, would fill
+one bucket; their windows are dealt out by their own hash.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ from linkscope.sources.tables import table_path
 BUCKET_BYTES = 16 << 20
 #: Windows in which repeats are looked for before anything is sent.
 SLICE_WINDOWS = 1 << 20
+#: Documents sampled for common minima, and the share of them that makes one common.
+SAMPLE_DOCS, COMMON_SHARE = 20_000, 0.002
 
 _RUNS = "bucket int, doc_id array<bigint>, version array<bigint>, start array<int>, length array<int>, hashes array<bigint>"
 _SPANS = "doc_id bigint, version bigint, start array<int>, end array<int>"
@@ -63,19 +67,25 @@ def _spans(doc: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndar
     return doc[first], start[first], far[first + n - 1] - shift[first]
 
 
+def _hashed(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every window, and the smallest hash of the windows a quarter as long in it."""
+    inner = max(1, width // 4)
+    return windows(words, width), _minima(windows(words, inner), width - inner + 1)
+
+
 class _Slice:
     """Windows of some documents, held until there are enough to compare."""
 
-    def __init__(self, width: int, buckets: int):
-        self.width, self.buckets = width, buckets
+    def __init__(self, width: int, buckets: int, common: np.ndarray):
+        self.width, self.buckets, self.common = width, buckets, common
         self.clear()
 
     def clear(self) -> None:
         self.parts, self.ids, self.versions, self.size = [], [], [], 0
 
     def add(self, words: np.ndarray, offsets: np.ndarray, ids: np.ndarray, versions: np.ndarray) -> None:
-        inner = self.width // 2
-        hashes, least = windows(words, self.width), _minima(windows(words, inner), self.width - inner + 1)
+        hashes, least = _hashed(words, self.width)
+        least = np.where(np.isin(least, self.common), hashes, least)
         doc = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(hashes)]
         position = np.arange(len(hashes)) - offsets[doc]
         whole = np.arange(len(hashes)) + self.width <= offsets[doc + 1]
@@ -86,7 +96,7 @@ class _Slice:
         self.size += int(whole.sum())
 
     def flush(self) -> Iterator[pa.RecordBatch]:
-        """Repeats within the slice as spans in bucket -1 - n, and the first of all equal windows as runs."""
+        """One row for each bucket: the first of all equal windows as runs, and spans of the others."""
         if self.size:
             hashes, bucket, doc, position = (np.concatenate(x) for x in zip(*self.parts, strict=True))
             ids, versions = np.concatenate(self.ids), np.concatenate(self.versions)
@@ -162,6 +172,22 @@ def _repeats_in_bucket(table: pa.Table, width: int) -> pa.Table:
                      "start": _lists(low, counts, pa.int32()), "end": _lists(high, counts, pa.int32())})
 
 
+def _common_minima(rows: DataFrame, n_rows: int, width: int) -> np.ndarray:
+    """Minima found in a large share of sampled documents; they steer where windows meet, not what is found."""
+    def minima(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            for _, words, offsets in hashed_rows(batch["text"], hasher):
+                least = _hashed(words, width)[1]
+                found = [np.unique(least[a : max(a, b - width + 1)]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["least"])
+
+    sample = rows.where(F.pmod(F.xxhash64("doc_id", "version"), F.lit(n_rows // SAMPLE_DOCS + 1)) == 0)
+    often = max(10, int(COMMON_SHARE * min(n_rows, SAMPLE_DOCS)))
+    found = sample.mapInArrow(minima, "least bigint").groupBy("least").count().where(F.col("count") >= often).collect()
+    return np.array([r["least"] for r in found], np.int64).view(np.uint64)
+
+
 def version_of(text: str = "text") -> Column:
     """Tells apart rows that share a doc_id but not their text."""
     return F.crc32(F.coalesce(F.col(text), F.lit("")))
@@ -177,11 +203,13 @@ def repeated_spans(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     spark = docs.sparkSession
     rows = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-(2**63))).alias("doc_id"), version_of().alias("version"), "text")
-    total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_rows, total = rows.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), total // BUCKET_BYTES + 1)
 
+    common = _common_minima(rows, n_rows, width)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, hasher = _Slice(width, buckets), WordHasher()
+        held, hasher = _Slice(width, buckets, common), WordHasher()
         for batch in batches:
             ids, versions = np.asarray(batch["doc_id"]), np.asarray(batch["version"])
             for row, words, offsets in hashed_rows(batch["text"], hasher):
