@@ -156,7 +156,7 @@ def assign_shards(docs: DataFrame, shards: int | None = None, capacity: int | No
     placed = (docs.withColumn("_key", key).withColumns({"_region": region(F.col("_key")), "_unit": parcel(F.col("_key"))})
               .join(bounded(alone), "_key", "left").join(bounded(parcels), ["_region", "_unit"], "left")
               .withColumn("shard", F.coalesce("_own", "shard")).drop("_own", "_region", "_unit"))
-    return _numbered(placed, ceil(n_rows / wanted / BUCKET_ROWS) or 1, wanted).drop("_key")
+    return _numbered(placed, ceil(n_rows / wanted / BUCKET_ROWS) or 1, wanted).select(*docs.columns, "shard", "slot")
 
 
 def _numbered(placed: DataFrame, buckets: int, shards: int) -> DataFrame:

@@ -185,7 +185,7 @@ def _compare(table: pa.Table, threshold: float) -> pa.Table:
 
 def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, trees: int = 32, depth: int = 10,
                     recall: float = 0.9995) -> DataFrame:
-    """(doc_id, version, class_id, n_links): the near-duplicate class of every row of ``docs`` (doc_id, text).
+    """(doc_id, version, class_id, class_version, n_links): the near-duplicate class of every row of ``docs`` (doc_id, text).
 
     Two documents are linked if the Jaccard similarity of their sets of ``width``-word
     shingles is ``threshold`` or more; classes are what links connect, directly or
@@ -193,14 +193,15 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
     other documents linked to this one. Words are split at white space and compared
     unchanged. Texts without words, NULL included, are a class without links each.
     One row out per row in, repeated rows included. ``version`` is a checksum of the text,
-    which tells apart rows of one doc_id. NULL ids count as the smallest.
+    which tells apart rows of one doc_id; class_version is that of the class's first row.
+    NULL ids count as the smallest.
     """
     spark = docs.sparkSession
     checkpoint_dir(spark)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NO_ID)).alias("doc_id"), version_of().alias("version"), "text")
     rows = _signatures(docs, width, Forest(trees, prefix_length(threshold, trees, depth, recall))).checkpoint()
     sets = rows.where("set_id is not null").groupBy("set_id").agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("keys").alias("keys")).persist()
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "version")).alias("first"), F.first("keys").alias("keys")).withColumn("first_id", F.col("first.doc_id")).persist()
 
     under = sets.select("set_id", F.explode("keys").alias("key"))
     shared = under.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
@@ -227,14 +228,15 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
 
     links = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
     classes = components(found.where("set_id != near").select("set_id", "near"))
-    labelled = (sets.select("set_id", "copies", "first_id")
+    labelled = (sets.select("set_id", "copies", "first")
                 .join(classes.withColumnsRenamed({"node": "set_id"}), "set_id", "left").join(links, "set_id", "left")
                 .withColumn("component", F.coalesce("component", "set_id")))
-    firsts = labelled.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("class"))
     result = (rows.select("doc_id", "version", "set_id").join(
-        labelled.join(firsts, "component").select("set_id", "class_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "set_id", "left"))
+        labelled.join(firsts, "component").select("set_id", "class", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "set_id", "left"))
     return result.select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "version",
-                         F.nullif(F.coalesce("class_id", "doc_id"), F.lit(_NO_ID)).alias("class_id"),
+                         F.nullif(F.coalesce("class.doc_id", "doc_id"), F.lit(_NO_ID)).alias("class_id"),
+                         F.coalesce("class.version", "version").alias("class_version"),
                          F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"))
 
 
@@ -252,7 +254,7 @@ def _shingles(docs: DataFrame, width: int) -> DataFrame:
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return similar_classes(spark.read.parquet(table_path(data_dir, "documents"))).drop("version")
+    return similar_classes(spark.read.parquet(table_path(data_dir, "documents"))).drop("version", "class_version")
 
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
@@ -260,13 +262,13 @@ def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
 
     All rows whose text has no words stay, but for repeats of the same row.
     """
-    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["version"] == b["version"])
-    found = similar_classes(docs).groupBy("class_id", "doc_id", "version").agg(F.count("*").alias("rows")).checkpoint()
-    first = found.groupBy("class_id").agg(F.min(F.struct("doc_id", "version")).alias("first"))
-    others = found.join(first, found["class_id"].eqNullSafe(first["class_id"])).where(F.struct("doc_id", "version") != F.col("first")).select("doc_id", "version")
-    marked = docs.withColumn("version", version_of()) if "version" not in docs.columns else docs
+    same = lambda a, b: a["doc_id"].eqNullSafe(b["doc_id"]) & (a["_version"] == b["version"])
+    found = similar_classes(docs).checkpoint()
+    first = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("version") == F.col("class_version"))
+    others = found.where(~first).select("doc_id", "version").distinct()
+    marked = docs.withColumn("_version", version_of())
     kept = marked.join(others, same(marked, others), "left_anti")
-    again = found.where("rows > 1").select("doc_id", "version")
+    again = found.where(first).groupBy("doc_id", "version").count().where("count > 1").drop("count")
     if not again.isEmpty():
-        kept = kept.join(again, same(kept, again), "left_anti").union(kept.join(again, same(kept, again), "left_semi").dropDuplicates(["doc_id", "version"]))
+        kept = kept.join(again, same(kept, again), "left_anti").union(kept.join(again, same(kept, again), "left_semi").dropDuplicates(["doc_id", "_version"]))
     return kept.select(*docs.columns)
