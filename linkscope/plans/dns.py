@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 from collections.abc import Callable, Iterable
 
 import pandas as pd
@@ -12,6 +13,7 @@ from linkscope.functions.labels import is_binary
 from linkscope.operators import dns as dns_ops
 from linkscope.operators.graph import components
 from linkscope.sources import tables
+from linkscope.workspace import scratch_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,62 +105,105 @@ def host_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("resolves", F.lit(0)).alias("resolves")))
 
 
-# A resolver maps a host name to its ordered A records; an exception or an
-# empty list means the lookup found no answer.
-Resolver = Callable[[str], Iterable[str]]
+# Looks hosts up: takes a table with the column host and returns (host, status, answer_rank,
+# address), one row per answer, or one row with NULL rank and address for a host without any.
+Resolver = Callable[[DataFrame], DataFrame]
 
 
-def resolve_hosts(hosts: DataFrame, resolver: Resolver, partitions: int | None = None) -> DataFrame:
-    """Looks up each distinct host once and returns every answer with its rank.
+class HostNotFound(Exception):
+    """Raised by a lookup function for a host that doesn't exist."""
 
-    Output rows: ``(host, status, answer_rank, address)``; a host without an
-    answer gives one row with NULL rank and address. The lookups run inside
-    Arrow batches spread over ``partitions`` tasks; the result should be
-    written once and joined from storage, since Spark may rerun a task and
-    live answers change.
+
+def lookup_resolver(lookup: Callable[[str], Iterable[str]], partitions: int | None = None) -> Resolver:
+    """A resolver from a function that gives a host's ordered A records.
+
+    HostNotFound, and a name server's answer that there is no such name, give ``nxdomain``;
+    a timeout gives ``timeout`` and any other error ``servfail``, both of which are tried again later.
     """
-    spread = hosts.select(F.col("dns_host").alias("host")).distinct()
-    if partitions:
-        spread = spread.repartition(partitions, "host")
+    def status_of(error: Exception) -> str:
+        if isinstance(error, HostNotFound) or isinstance(error, socket.gaierror) and error.errno == socket.EAI_NONAME:
+            return "nxdomain"
+        return "timeout" if isinstance(error, TimeoutError) else "servfail"
 
-    def lookup(batches):
+    def resolve(batches):
         for pdf in batches:
             out = []
             for h in pdf["host"]:
                 try:
-                    answers = list(resolver(h))
-                    status = "ok" if answers else "noanswer"
-                except Exception:
-                    answers, status = [], "servfail"
-                if answers:
-                    out.extend((h, status, i, a) for i, a in enumerate(answers))
-                else:
-                    out.append((h, status, None, None))
-            yield pd.DataFrame(out, columns=["host", "status", "answer_rank", "address"]).astype(
-                {"answer_rank": "Int32"})
+                    answers = list(lookup(h))
+                    status = dns_ops.OK if answers else "noanswer"
+                except Exception as error:
+                    answers, status = [], status_of(error)
+                out.extend([(h, status, i, a) for i, a in enumerate(answers)] or [(h, status, None, None)])
+            yield pd.DataFrame(out, columns=["host", "status", "answer_rank", "address"]).astype({"answer_rank": "Int32"})
+
+    def run(hosts: DataFrame) -> DataFrame:
+        spread = hosts.select("host").distinct()
+        spread = spread.repartition(partitions, "host") if partitions else spread
+        return spread.mapInPandas(resolve, "host string, status string, answer_rank int, address string")
+
+    return run
+
+
+def replay_resolver(answers: DataFrame) -> Resolver:
+    """A resolver that repeats each host's latest successful stored lookup; hosts without one give ``nxdomain``."""
+    def run(hosts: DataFrame) -> DataFrame:
+        stored = stored_answer_resolver(answers.where(F.col("status") == dns_ops.OK), trim=False)
+        return hosts.select("host").distinct().join(stored, "host", "left").withColumn("status", F.coalesce("status", F.lit("nxdomain")))
 
-    return spread.mapInPandas(lookup, "host string, status string, answer_rank int, address string")
+    return run
 
 
-def stored_answer_resolver(answers: DataFrame) -> DataFrame:
+def refresh_lookups(spark: SparkSession, hosts: DataFrame, store: str, resolver: Resolver) -> DataFrame:
+    """Looks up the pending ones of ``hosts`` (dns_host, n_rows) and appends every answer to ``store``.
+
+    Returns the rows added. Answers are written down before they are appended, so no task that
+    runs again looks a host up twice. A run after a stop takes up the hosts that are still pending.
+    """
+    stored = spark.read.schema(tables.DNS_ANSWERS_SCHEMA).parquet(store)
+    pending = dns_ops.pending_hosts(hosts, dns_ops.current_lookups(stored)).select(F.col("dns_host").alias("host"))
+    found, staged = scratch_path(spark, "answers"), scratch_path(spark, "lookups")
+    resolver(pending).write.parquet(found)
+    answers = spark.read.parquet(found)
+    last = stored.agg(F.max("lookup_id").alias("id"), F.max("resolved_at").alias("at")).first()
+    after = F.lit(last["at"]).cast("timestamp") + F.expr("interval 1 second")
+    ids = answers.select("host").distinct().withColumn("lookup_id", F.monotonically_increasing_id() + (last["id"] or 0) + 1)
+    (answers.join(ids, "host").withColumn("resolved_at", F.greatest(F.current_timestamp(), after)).withColumn("ttl", F.lit(None).cast("int"))
+     .select("lookup_id", "host", "resolved_at", "status", "answer_rank", "address", "ttl").write.parquet(staged))
+    new = spark.read.schema(tables.DNS_ANSWERS_SCHEMA).parquet(staged)
+    new.write.mode("append").parquet(store)
+    return new
+
+
+def dns_refresh_job(spark: SparkSession, data_dir: str, resolver: Resolver | None = None) -> DataFrame:
+    """Looks up every pending host and stores the answers with a copy of the stored lookups; one row per host.
+
+    Without a ``resolver``, each host's latest successful lookup is repeated.
+    """
+    answers, store = tables.dns_answers(spark, data_dir), scratch_path(spark, "dns_answers")
+    answers.write.parquet(store)
+    new = refresh_lookups(spark, dns_lookup_hosts(spark, data_dir), store, resolver or replay_resolver(answers))
+    ranked = F.when(F.col("answer_rank").isNotNull() & F.col("address").isNotNull(), F.struct("answer_rank", "address"))
+    return (new.groupBy(F.col("host").alias("dns_host"), "lookup_id", "resolved_at", "status")
+            .agg(F.array_sort(F.collect_set(ranked)).alias("found"))
+            .select("dns_host", "lookup_id", "resolved_at", "status", F.col("found.address").alias("addresses")))
+
+
+def stored_answer_resolver(answers: DataFrame, trim: bool = True) -> DataFrame:
     """Answers of each host's current stored lookup, in rank order."""
     current = dns_ops.current_lookups(answers).select("host", "lookup_id")
     rows = answers.dropDuplicates().select(
         dns_ops.host_key(F.col("host")).alias("host"), "lookup_id", "status", "answer_rank",
-        F.trim("address").alias("address"))
+        (F.trim("address") if trim else F.col("address")).alias("address"))
     return rows.join(current, ["host", "lookup_id"]).select("host", "status", "answer_rank", "address")
 
 
-def dns_resolve_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolves every distinct lookup host once and stores its ranked A records.
+def dns_resolve_job(spark: SparkSession, data_dir: str, resolver: Resolver | None = None) -> DataFrame:
+    """Looks up every distinct host of the feed once and stores its ranked A records.
 
-    Without network access the answers come from the stored lookups: each
-    host resolves to the answers of its current lookup, and hosts never
-    looked up are reported as ``noanswer``. A live resolver plugs into
-    :func:`resolve_hosts` instead.
+    Without a ``resolver``, each host's latest successful stored lookup is repeated.
     """
-    hosts = dns_lookup_hosts(spark, data_dir)
-    stored = stored_answer_resolver(tables.dns_answers(spark, data_dir))
-    found = hosts.select(F.col("dns_host").alias("host")).join(stored, "host", "left")
-    return found.select(
-        "host", F.coalesce("status", F.lit("noanswer")).alias("status"), "answer_rank", "address")
+    hosts = dns_lookup_hosts(spark, data_dir).select(F.col("dns_host").alias("host"))
+    out = scratch_path(spark, "resolved_hosts")
+    (resolver or replay_resolver(tables.dns_answers(spark, data_dir)))(hosts).select("host", "status", "answer_rank", "address").write.parquet(out)
+    return spark.read.parquet(out)

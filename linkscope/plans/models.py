@@ -8,11 +8,13 @@ not part of the model; they are joined from stored answers before scoring.
 
 from __future__ import annotations
 
-import itertools
 import math
 import os
 import random
 import re
+import time
+import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -20,7 +22,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, TypeConverters
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,7 @@ SEED = 42
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z"
 MODEL_NAMES = ("rf", "gbt", "lr")
 FEATURES = "features"
+_COMPLETE = "_COMPLETE"
 
 
 def classifier(name: str, features_col: str = FEATURES, weight_col: str | None = None,
@@ -129,15 +132,35 @@ def evaluate(model: PipelineModel, test: DataFrame, name: str) -> list:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Writes the model at ``path``, replacing an older one there."""
-    model.write().overwrite().save(path)
+    """Writes the model as a new version under ``path``.
+
+    The version counts only once it is marked complete, so a failed save leaves the
+    model that was there before in use.
+    """
+    version = os.path.join(path, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    model.save(version)
+    spark = SparkSession.getActiveSession()
+    mark, fs = _file_system(spark, os.path.join(version, _COMPLETE))
+    fs.create(mark).close()
     return path
 
 
+def _file_system(spark: SparkSession, path: str):
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def saved_version(spark: SparkSession, path: str) -> str | None:
+    """Path of the latest complete version of the model saved at ``path``; None without one."""
+    p, fs = _file_system(spark, path)
+    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
+    found = (os.path.join(path, n) for n in names)
+    return next((v for v in found if path_exists(spark, os.path.join(v, _COMPLETE))), None)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    p, fs = _file_system(spark, path)
+    return fs.exists(p)
 
 
 def model_path(models_dir: str, name: str) -> str:
@@ -150,9 +173,10 @@ def load_model(spark: SparkSession, models_dir: str, name: str, known: tuple[str
     if name not in allowed:
         raise ValueError(f"unknown model name {name!r}; expected one of {allowed}")
     path = model_path(models_dir, name)
-    if not path_exists(spark, path):
+    version = saved_version(spark, path)
+    if version is None:
         raise FileNotFoundError(f"no saved model at {path}")
-    return PipelineModel.load(path)
+    return PipelineModel.load(version)
 
 
 # ---- search grids -------------------------------------------------------
@@ -259,32 +283,40 @@ def n_candidates(grid: dict[str, list]) -> int:
 
 
 def tune(name: str, train: DataFrame, slots: list[str], grid: dict[str, list], method: str = "cv",
-         max_candidates: int | None = None, parallelism: int = 4):
+         max_candidates: int | None = None, parallelism: int = 8):
     """Searches a grid by 3-fold cross-validation (``cv``) or one 80/20 holdout.
 
-    Candidates are scored by ROC AUC of P(phishing). Up to ``parallelism``
-    candidates fit at once; each fit is itself distributed, so a few at a
-    time keep the cluster busy without fits starving each other. Returns the
-    fitted search model, the list of candidate maps and their scores.
+    Folds are made of a hash of the URL, so copies of a URL never stand on both sides.
+    Candidates are scored by the exact ROC AUC of P(phishing). Vectors are assembled once,
+    and up to ``parallelism`` fits run at a time. Returns the best candidate fitted on all
+    of ``train``, the list of candidate maps and their mean scores.
     """
+    if method not in ("cv", "holdout"):
+        raise ValueError(f"unknown search method {method!r}")
     est = classifier(name)
     maps = param_maps(name, grid, est, max_candidates)
-    pipe = Pipeline(stages=[assembler(slots), est])
+    parts, held = (3, [0, 1, 2]) if method == "cv" else (5, [0])
+    fold = F.pmod(F.xxhash64(F.coalesce("url", F.lit("")), F.lit(SEED)), F.lit(parts))
+    packed = assembler(slots)
+    vectors = packed.transform(train).select("label", FEATURES, fold.alias("fold")).persist()
+    # numBins=0: the curve goes through every distinct score.
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="label",
-                                              metricName="areaUnderROC")
-    if method == "cv":
-        search = CrossValidator(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
-                                numFolds=3, seed=SEED, parallelism=parallelism)
-        fitted = search.fit(train)
-        scores_ = list(fitted.avgMetrics)
-    elif method == "holdout":
-        search = TrainValidationSplit(estimator=pipe, estimatorParamMaps=maps, evaluator=evaluator,
-                                      trainRatio=0.8, seed=SEED, parallelism=parallelism)
-        fitted = search.fit(train)
-        scores_ = list(fitted.validationMetrics)
-    else:
-        raise ValueError(f"unknown search method {method!r}")
-    return fitted, maps, scores_
+                                              metricName="areaUnderROC", numBins=0)
+
+    def auc(task: tuple[int, int]) -> float:
+        candidate, k = task
+        model = est.fit(vectors.where(F.col("fold") != k), maps[candidate])
+        return evaluator.evaluate(model.transform(vectors.where(F.col("fold") == k)))
+
+    try:
+        tasks = [(i, k) for i in range(len(maps)) for k in held]
+        with ThreadPool(min(parallelism, len(tasks))) as pool:
+            found = pool.map(auc, tasks, chunksize=1)
+        scores_ = [sum(found[i : i + len(held)]) / len(held) for i in range(0, len(found), len(held))]
+        best = est.fit(vectors, maps[best_index(scores_)])
+    finally:
+        vectors.unpersist()
+    return PipelineModel(stages=[packed, best]), maps, scores_
 
 
 def params_text(pmap: dict) -> dict[str, str]:
@@ -302,8 +334,3 @@ def best_index(scores_: list[float]) -> int:
         if s > scores_[best]:
             best = i
     return best
-
-
-def grid_product(grid: dict[str, list]) -> list[dict]:
-    keys = list(grid)
-    return [dict(zip(keys, combo)) for combo in itertools.product(*(grid[k] for k in keys))]

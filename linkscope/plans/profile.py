@@ -12,6 +12,7 @@ from linkscope.functions.urls import url_prefix
 from linkscope.operators import dns as dns_ops
 from linkscope.plans.features import feature_table
 from linkscope.sources import tables
+from linkscope.workspace import scratch_path
 
 
 def clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +53,7 @@ def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per clean label value, NULL and invalid values included."""
-    return tables.feed_rows(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
+    return tables.feed_labels(spark, data_dir).groupBy("label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def _prefixed(spark: SparkSession, data_dir: str, prefixes: list[str] | None) -> DataFrame:
@@ -134,7 +135,7 @@ FROM clean
 
 def imbalance_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Legitimate over phishing rows, truncated toward zero."""
-    counts = clean_rows(spark, data_dir).agg(
+    counts = tables.feed_labels(spark, data_dir).agg(
         F.count_if(F.col("label") == 0).alias("n_label_0"),
         F.count_if(F.col("label") == 1).alias("n_label_1"))
     return counts.withColumn("ratio", F.try_divide(F.col("n_label_0"), F.col("n_label_1")).cast("bigint"))
@@ -148,14 +149,18 @@ def correlation_matrix(features: DataFrame, names: list[str]) -> DataFrame:
     the row count.
     """
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.stat import Correlation
+    from pyspark.ml.stat import Correlation, Summarizer
     vec = VectorAssembler(inputCols=list(names), outputCol="_v").transform(
-        features.select(*[F.col(n).cast("double").alias(n) for n in names])).select("_v")
-    matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+        features.select(*[F.col(n).cast("double").alias(n) for n in names])).select("_v").persist()
+    try:
+        variance = vec.select(Summarizer.variance(F.col("_v"))).first()[0]
+        matrix = Correlation.corr(vec, "_v", "pearson").first()[0].toArray()
+    finally:
+        vec.unpersist()
     rows = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            r = float(matrix[i][j])
+            r = float(matrix[i][j]) if variance[i] > 0 and variance[j] > 0 else float("nan")
             rows.append((a, b, None if r != r else max(-1.0, min(1.0, r))))
     return features.sparkSession.createDataFrame(rows, "feature_a string, feature_b string, r double")
 
@@ -174,11 +179,12 @@ def correlation_with(features: DataFrame, names: list[str], target: str) -> Data
                     for i in range(len(names))])
     long = stats.select(F.explode(F.array(*[
         F.struct(F.lit(n).alias("feature"),
-                 F.when(F.isnan(F.col(f"r{i}")), None).otherwise(
+                 F.when(F.col(f"r{i}").isNull() | F.isnan(F.col(f"r{i}")), None).otherwise(
                      F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"r{i}")))).alias("r"))
         for i, n in enumerate(names)])).alias("e")).select("e.*")
     # At most one row per feature: ranking them in one task is bounded.
-    w = Window.orderBy(F.desc_nulls_last("r"), F.asc("feature"))
+    # Rounding keeps columns that differ by a constant from being ranked by noise.
+    w = Window.orderBy(F.desc_nulls_last(F.round("r", 10)), F.asc("feature"))
     return long.withColumn("rank", F.row_number().over(w))
 
 
@@ -241,3 +247,56 @@ def approx_url_length_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     return rows.groupBy("label").agg(q.alias("q")).select(
         "label", F.col("q")[0].cast("int").alias("q50"), F.col("q")[1].cast("int").alias("q90"),
         F.col("q")[2].cast("int").alias("q99"))
+
+
+def feature_drift(train: DataFrame, batch: DataFrame, names: list[str]) -> DataFrame:
+    """Means of each feature on both sides, and the largest gap between their distribution functions.
+
+    Values are counted per feature first, so the running sums go over distinct values only.
+    A side without rows makes its mean and the gap NULL.
+    """
+    def values(rows: DataFrame, side: int) -> DataFrame:
+        pairs = [F.struct(F.lit(n).alias("feature"), F.round(F.col(n).cast("double"), 6).alias("v"), F.col(n).cast("double").alias("x")) for n in names]
+        return rows.select(F.explode(F.array(*pairs)).alias("e")).select("e.*", F.lit(side).alias("side"))
+
+    on = lambda side: F.col("side") == side
+    counts = (values(train, 0).union(values(batch, 1)).groupBy("feature", "v").agg(
+        *(F.count_if(on(i)).alias(f"n{i}") for i in (0, 1)), *(F.sum(F.when(on(i), F.col("x"))).alias(f"s{i}") for i in (0, 1))))
+    all_values = Window.partitionBy("feature")
+    upto = all_values.orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    share = lambda i: F.try_divide(F.sum(f"n{i}").over(upto), F.sum(f"n{i}").over(all_values))
+    gaps = counts.withColumn("gap", F.abs(share(0) - share(1)))
+    found = gaps.groupBy("feature").agg(
+        F.try_divide(F.sum("s0"), F.sum("n0")).alias("train_mean"), F.try_divide(F.sum("s1"), F.sum("n1")).alias("batch_mean"), F.max("gap").alias("ks"))
+    every = train.sparkSession.createDataFrame([(n,) for n in names], "feature string")
+    return every.join(found, "feature", "left")
+
+
+def url_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each of the 40 features of the next feed export lies from the training table."""
+    from linkscope.operators.featurize import featurize
+    batch = tables.labelled_rows(tables.read_raw_feed(spark, tables.table_path(data_dir, "feed_batch")))
+    batch = featurize(batch.where(is_binary(F.col("label"))), tables.dns_answers(spark, data_dir), "full40", keep=["_c0"])
+    return feature_drift(feature_table(spark, data_dir, "full40").where(is_binary(F.col("label"))), batch, FULL40)
+
+
+def agreed_labels(rows: DataFrame) -> DataFrame:
+    """One row per URL of labelled rows: rows, rows with the more frequent label, that label (NULL if tied) and one of its rows."""
+    ones = F.col("label") == 1
+    votes = rows.where(F.col("url").isNotNull()).groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(ones).alias("n1"),
+        F.min(F.when(ones, F.col("_c0"))).alias("row1"), F.min(F.when(~ones, F.col("_c0"))).alias("row0"))
+    label = F.when(F.col("n1") * 2 > F.col("n_rows"), 1).when(F.col("n1") * 2 < F.col("n_rows"), 0)
+    return (votes.withColumn("label", label.cast("int"))
+            .select(F.when(F.col("label") == 1, F.col("row1")).when(F.col("label") == 0, F.col("row0")).alias("_c0"), "url", "label", "n_rows",
+                    F.greatest("n1", F.col("n_rows") - F.col("n1")).alias("n_agree")))
+
+
+def curate_training_urls(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Writes one row and one agreed label per URL under ``out``/curated, and evenly split URLs under ``out``/quarantine."""
+    out = out or scratch_path(spark, "training_urls")
+    voted = agreed_labels(clean_rows(spark, data_dir)).persist()
+    voted.where("label is not null").write.parquet(f"{out}/curated")
+    voted.where("label is null").select("url", "n_rows").write.parquet(f"{out}/quarantine")
+    voted.unpersist()
+    return spark.read.parquet(f"{out}/curated")

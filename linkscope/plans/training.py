@@ -48,8 +48,8 @@ def feature_sides(spark: SparkSession, data_dir: str, slots: str = "full40"):
     The table is featurized once and kept (memory, spilling to disk); both
     sides are filters over it, so fits and evaluations never featurize again.
     """
-    # Iterative fits read the table many times: spread it over every core once.
-    table = labelled_features(spark, data_dir, slots).repartition(spark.sparkContext.defaultParallelism)
+    # Iterative fits read the table many times: even its partitions out by size once.
+    table = labelled_features(spark, data_dir, slots).hint("rebalance")
     with persisted(table):
         yield split(table)
 
@@ -242,7 +242,7 @@ def first_accepted_search(spark: SparkSession, data_dir: str, search_type: str)
     from linkscope.plans.requests import accepted_grids
     rows = accepted_grids(spark, data_dir).where(F.col("search_type") == search_type).orderBy("request_id").limit(1).collect()
     if not rows:
-        return "lr", {}
+        raise ValueError(f"no accepted request of search type {search_type!r}")
     r = rows[0]
     grid = M.typed_grid(r["model_name"], [(p["name"], p["values"]) for p in (r["user_params"] or [])])
     return r["model_name"], grid
@@ -256,9 +256,8 @@ def run_tuning(spark: SparkSession, data_dir: str, name: str, grid: dict, method
                max_candidates: int | None = None):
     """Searches ``grid`` on the training side; returns summary and per-candidate rows."""
     with feature_sides(spark, data_dir) as (train, test):
-        fitted, maps, scores_ = M.tune(name, train, FULL40, grid, method, max_candidates)
+        best_model, maps, scores_ = M.tune(name, train, FULL40, grid, method, max_candidates)
         best = M.best_index(scores_)
-        best_model = fitted.bestModel
         M.save_model(best_model, M.model_path(scratch_path(spark, "models"), f"tuned_{name}"))
         test_auc = metric_row(best_model, test, name)[4]
     summary = (name, len(maps), M.params_text(maps[best]), float(scores_[best]), test_auc)

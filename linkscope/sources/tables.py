@@ -53,12 +53,14 @@ def read_raw_feed(spark: SparkSession, path: str) -> DataFrame:
 
     ``.tsv`` (and raw ``.csv``) exports are tab-separated with a header
     whose first name is blank; everything is read as text and the index is
-    cast. Parquet exports are read with the same declared columns.
+    cast. A record is one line, so files can be split, and a stray quote reaches
+    no further than its own field. Parquet exports are read with the same declared
+    columns.
     """
     if path.endswith((".tsv", ".csv", ".txt")):
         df = (spark.read.schema(RAW_FEED_TEXT_SCHEMA)
               .option("sep", "\t").option("header", True)
-              .option("multiLine", True).option("escape", '"')
+              .option("escape", '"')
               .csv(path))
         return df.select(F.col("_c0").try_cast("bigint").alias("_c0"), "url", "label")
     return spark.read.schema(RAW_FEED_SCHEMA).parquet(path)
@@ -86,6 +88,12 @@ def labelled_rows(raw: DataFrame) -> DataFrame:
     return distinct_rows(raw, "_c0").select("_c0", "url", clean_label(F.col("label")).alias("label"))
 
 
+def feed_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(_c0, label)`` of the distinct feed rows, for counts that need no URL."""
+    raw = feed(spark, data_dir).select("_c0", "label")
+    return distinct_rows(raw, "_c0").select("_c0", clean_label(F.col("label")).alias("label"))
+
+
 def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct rows of the feed under ``data_dir`` with clean labels."""
     return labelled_rows(feed(spark, data_dir))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows over which one task takes a running maximum.
+STRETCH_ROWS = 500_000
 # Bucket upper bounds in seconds, in order; anything later is 'days'.
 BUCKETS = [("on_time", 60), ("minutes", 600), ("hour", 3600), ("hours", 86400)]
 
@@ -12,16 +14,17 @@ BUCKETS = [("on_time", 60), ("minutes", 600), ("hour", 3600), ("hours", 86400)]
 def lateness_profile(requests: DataFrame) -> DataFrame:
     """Requests and largest lateness per lateness bucket.
 
-    Arrival order is the order of rows in the stored table. A running
-    maximum of event time over that order is taken in two levels: each input
-    partition's maximum goes into a small table whose prefix maxima give
-    every partition the event time seen before it; inside a partition a
-    running window adds the rest. No task sees more than one input split.
+    ``requests`` is read from files; arrival order is the order of file paths,
+    then of rows in the file. A running maximum of event time over that order is
+    taken in two levels: the maximum of each stretch of rows goes into a small
+    table whose prefix maxima give every stretch the event time seen before it;
+    inside a stretch a running window adds the rest.
     Copies of a request count once, at their first delivery.
     """
+    row = F.col("_metadata.row_index")
     ordered = requests.select("request_id", "received_at",
-                              F.monotonically_increasing_id().alias("_pos"))
-    ordered = ordered.withColumn("_part", F.shiftright("_pos", 33))
+                              F.struct("_metadata.file_path", F.floor(row / STRETCH_ROWS).alias("n")).alias("_part"),
+                              F.struct("_metadata.file_path", row.alias("row")).alias("_pos"))
     per_part = ordered.groupBy("_part").agg(F.max("received_at").alias("_part_max"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select("_part", F.max("_part_max").over(before).alias("_seen_before"))

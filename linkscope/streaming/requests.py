@@ -53,6 +53,11 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", rejection_reason()).withColumn("accepted", F.col("reason").isNull())
 
 
+def utc_day(time: str) -> Column:
+    """Calendar day in UTC, whatever the session's time zone."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
+
+
 def volume_windows(requests: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Requests, distinct URLs and stack requests per event-time window and model name."""
     return (requests.groupBy(F.window("received_at", width).alias("w"), "model_name")
@@ -64,7 +69,7 @@ def volume_windows(requests: DataFrame, width: str = "5 minutes") -> DataFrame:
 
 def url_day_counts(requests: DataFrame) -> DataFrame:
     """Requests per UTC day of event time and URL."""
-    return (requests.groupBy(F.to_date("received_at").alias("day"), "url")
+    return (requests.groupBy(utc_day("received_at").alias("day"), "url")
             .agg(F.count(F.lit(1)).alias("n_requests")))
 
 
@@ -77,7 +82,7 @@ def hot_urls(day_counts: DataFrame, k: int = 3, min_requests: int = 2) -> DataFr
 
 def approx_daily_urls(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct URLs per UTC day, from a mergeable sketch kept in state."""
-    return (requests.groupBy(F.to_date("received_at").alias("day"))
+    return (requests.groupBy(utc_day("received_at").alias("day"))
             .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls")))
 
 

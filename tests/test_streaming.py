@@ -35,7 +35,8 @@ def test_dedup_survives_restart(spark):
     folder = tempfile.mkdtemp(prefix="stream-in-")
     work = tempfile.mkdtemp(prefix="stream-out-")
     out, ckpt = os.path.join(work, "table"), os.path.join(work, "checkpoint")
-    _write(folder, "score_requests-0001.parquet", [_req(1), _req(2), _req(2), _req(3, 7)])
+    os.mkdir(os.path.join(folder, "score_requests.parquet"))
+    _write(folder, "score_requests.parquet/part-0001.parquet", [_req(1), _req(2), _req(2), _req(3, 7)])
 
     def run():
         stream = jobs.table_stream(spark, folder, "score_requests", SCORE_REQUESTS_SCHEMA)
@@ -43,7 +44,7 @@ def test_dedup_survives_restart(spark):
 
     run()
     # After a stop, copies of earlier requests arrive with new ones, one of them days late.
-    _write(folder, "score_requests-0002.parquet", [_req(2), _req(4), _req(1), _req(5, -3 * 24 * 60)])
+    _write(folder, "score_requests.parquet/part-0002.parquet", [_req(2), _req(4), _req(1), _req(5, -3 * 24 * 60)])
     run()
     ids = [r[0] for r in rq.read_batches(spark, out, SCORE_REQUESTS_SCHEMA).select("request_id").collect()]
     assert sorted(ids) == [1, 2, 3, 4, 5]
@@ -67,3 +68,25 @@ def test_windows_count_late_requests(spark):
     assert got[(T0, "rf")] == (2, 2) and got[(T0, "lr")] == (1, 1)
     assert got[(T0 + dt.timedelta(minutes=5), "rf")] == (1, 1)
     assert len(got) == 4
+
+
+def test_streams_and_lateness_agree_on_file_and_folder(spark):
+    rows = [_req(i, (i * 37) % 3000 - (4000 if i % 50 == 0 else 0)) for i in range(400)] + [_req(7, (7 * 37) % 3000)]
+    one, many = tempfile.mkdtemp(prefix="one-"), tempfile.mkdtemp(prefix="many-")
+    _write(one, "score_requests.parquet", rows)
+    _write(one, "score_requests_old.parquet", [_req(999)])  # another table
+    os.mkdir(os.path.join(many, "score_requests.parquet"))
+    for name, part in (("a", rows[:20]), ("b", rows[20:350]), ("c", rows[350:])):
+        _write(many, f"score_requests.parquet/part-{name}.parquet", part)
+    for job in (jobs.request_dedup_stream, jobs.request_validation_stream, jobs.request_volume_windows,
+                jobs.hot_url_windows, jobs.request_lateness_profile):
+        a, b = (sorted(map(str, job(spark, d).collect())) for d in (one, many))
+        assert a == b and a, job.__name__
+    seen, late = None, {}
+    for r in rows:
+        late.setdefault(r[0], max(0.0, (seen - r[1]).total_seconds()) if seen else 0.0)
+        seen = max(seen, r[1]) if seen else r[1]
+    got = {r["bucket"]: (r["n_requests"], r["max_lateness_seconds"]) for r in jobs.request_lateness_profile(spark, many).collect()}
+    bounds = [("on_time", -1, 60), ("minutes", 60, 600), ("hour", 600, 3600), ("hours", 3600, 86400), ("days", 86400, 1e18)]
+    want = {n: [x for x in late.values() if low < x <= high] for n, low, high in bounds}
+    assert got == {n: (len(x), max(x)) for n, x in want.items() if x}
