@@ -79,4 +79,6 @@ def test_query_matches_sql(spark, small_dir, duck, module, query, sql):
     mod = importlib.import_module(module)
     got = sorted(_sorted(getattr(mod, query)(spark, small_dir).collect()), key=repr)
     want = sorted(_sorted(duck.execute(getattr(mod, sql)).fetchall()), key=repr)
-    assert got == want
+    # Sums in another order can round the sixth digit the other way.
+    assert len(got) == len(want)
+    assert all(tuple(g) == pytest.approx(tuple(w), rel=0, abs=1.5e-6) for g, w in zip(got, want))
