@@ -80,5 +80,6 @@ def test_query_matches_sql(spark, small_dir, duck, module, query, sql):
     got = sorted(_sorted(getattr(mod, query)(spark, small_dir).collect()), key=repr)
     want = sorted(_sorted(duck.execute(getattr(mod, sql)).fetchall()), key=repr)
     # Sums in another order can round the sixth digit the other way.
-    assert len(got) == len(want)
-    assert all(tuple(g) == pytest.approx(tuple(w), rel=0, abs=1.5e-6) for g, w in zip(got, want))
+    same = lambda a, b: abs(a - b) < 1.5e-6 if isinstance(a, float) and isinstance(b, float) else a == b
+    assert [len(r) for r in got] == [len(r) for r in want]
+    assert all(same(a, b) for g, w in zip(got, want) for a, b in zip(g, w))
