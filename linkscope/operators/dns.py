@@ -53,18 +53,51 @@ def lookups(answers: DataFrame) -> DataFrame:
     )
 
 
+def lookup_states(answers: DataFrame) -> DataFrame:
+    """One row per ``(host, lookup_id)`` with what merging needs to know of it.
+
+    Columns: host, lookup_id, resolved_at, status and found, the distinct answers
+    (answer_rank, address) in rank order.
+    """
+    ranked = F.when(F.col("answer_rank").isNotNull(), F.struct("answer_rank", F.trim("address").alias("address")))
+    return answers.groupBy(host_key(F.col("host")).alias("host"), "lookup_id").agg(
+        F.max("resolved_at").alias("resolved_at"), F.max("status").alias("status"),
+        F.array_sort(F.collect_set(ranked)).alias("found"))
+
+
+def latest_states(states: DataFrame) -> DataFrame:
+    """The latest lookup of each host: greatest ``resolved_at``, ties to the larger id."""
+    best = F.max(F.struct("resolved_at", "lookup_id", "status", "found"))
+    return (states.groupBy("host").agg(best.alias("c"))
+            .select("host", "c.lookup_id", "c.resolved_at", "c.status", "c.found"))
+
+
+def merge_states(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """``stored`` latest lookups with those of ``batch`` merged in by host.
+
+    Answers of one lookup that came in different batches are put together. The pick
+    depends on the rows alone, so batches may come in any split or order, or twice.
+    """
+    whole = stored.unionByName(batch).groupBy("host", "lookup_id").agg(
+        F.max("resolved_at").alias("resolved_at"), F.max("status").alias("status"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))).alias("found"))
+    return latest_states(whole)
+
+
+def describe_states(states: DataFrame) -> DataFrame:
+    """Lookups with the number of their answers and the first address."""
+    return states.select(
+        "host", "lookup_id", "resolved_at", "status",
+        F.size(F.array_distinct("found.answer_rank")).alias("n_answers"),
+        F.get("found", 0)["address"].alias("first_address"))
+
+
 def current_lookups(answers: DataFrame) -> DataFrame:
     """One row per host key holding its current lookup.
 
     Columns: host, lookup_id, resolved_at, status, n_answers, first_address.
-    Because the pick is a pure function of the rows (latest time, then the
-    larger id), applying batches in any split or order, or twice, gives the
-    same table.
     """
-    per_lookup = lookups(answers)
-    best = F.max(F.struct("resolved_at", "lookup_id", "status", "n_answers", "first_address"))
-    return (per_lookup.groupBy("host").agg(best.alias("c"))
-            .select("host", "c.lookup_id", "c.resolved_at", "c.status", "c.n_answers", "c.first_address"))
+    return describe_states(latest_states(lookup_states(answers)))
 
 
 def host_features(current: DataFrame) -> DataFrame:

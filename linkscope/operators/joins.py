@@ -4,7 +4,7 @@ URL feeds are heavily skewed: one URL or host may hold a large share of all
 rows. A plain sort-merge join sends every row of a hot key to one task. The
 join below handles that explicitly instead of hoping for runtime re-planning:
 
-* when the lookup side is small (its row count is checked against a limit),
+* when the lookup side is small (its size in bytes is checked against a limit),
   it is broadcast and no row of the big side moves at all;
 * otherwise the hot keys of the big side are found with one partially
   aggregated count. A key is hot when it holds at least ``min_hot_rows``
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 256 << 20
 DEFAULT_MIN_HOT_ROWS = 1_000_000
 
 
@@ -28,17 +28,18 @@ def lookup_join(
     right: DataFrame,
     key: str,
     *,
-    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
     min_hot_rows: int = DEFAULT_MIN_HOT_ROWS,
 ) -> DataFrame:
     """Left outer join of ``left`` to ``right``, which has at most one row per ``key``.
 
     Every row of ``left`` comes out exactly once. NULL keys never match.
-    ``right`` is counted once for the size check; beyond the limit ``left``
+    ``right`` is measured once, as JSON text, for the size check; beyond the limit ``left``
     is read twice (once to count its hot keys), so persist it first when it
     is expensive to recompute.
     """
-    if right.count() <= max_broadcast_rows:
+    size = right.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= max_broadcast_bytes:
         return left.join(F.broadcast(right), key, "left")
 
     hot = (left.where(F.col(key).isNotNull())

@@ -5,7 +5,8 @@ true ``label`` (0/1), the hard ``prediction`` and the score ``s`` =
 P(phishing). Every metric is a partially aggregated ``groupBy``. The ROC AUC
 needs running totals in score order; instead of one window over all scores
 of a model (one task), scores are first collapsed to distinct values, cut
-into fixed coarse score bins, and offsets per bin come from a small table of
+into coarse bins of equal width in log odds (a confident model's scores
+crowd near 0 and 1, but not there), and offsets per bin come from a small table of
 bin totals. The per-bin windows then only see the distinct scores of one bin.
 """
 
@@ -52,7 +53,11 @@ def score_curve(scored: DataFrame, group: str = "model_name", score: str = "s")
     """
     per_score = scored.groupBy(group, F.col(score).alias("s")).agg(
         F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") == 0).alias("neg"))
-    bin_of = F.least(F.greatest(F.floor(F.col("s") * COARSE_BINS), F.lit(-1)), F.lit(COARSE_BINS)).cast("int")
+    s = F.col("s")
+    odds = F.ln(F.try_divide(s, 1 - s))
+    # Doubles between 0 and 1 have log odds below 37 and, but for minute ones, above -40.
+    inner = F.least(F.greatest(F.floor((odds + 40) * (COARSE_BINS / 80)), F.lit(0)), F.lit(COARSE_BINS - 1))
+    bin_of = F.when(s <= 0, -1).when(s >= 1, COARSE_BINS).otherwise(inner).cast("int")
     per_score = per_score.withColumn("bin", bin_of)
     bins = per_score.groupBy(group, "bin").agg(
         F.sum("neg").alias("bin_neg"), F.sum("pos").alias("bin_pos"), F.count(F.lit(1)).alias("bin_d"))

@@ -13,7 +13,7 @@ from linkscope.functions.labels import is_binary
 from linkscope.operators import dns as dns_ops
 from linkscope.operators.graph import components
 from linkscope.sources import tables
-from linkscope.workspace import scratch_path
+from linkscope.workspace import latest_version, mark_complete, new_version, scratch_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +25,34 @@ def dns_lookup_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     return dns_ops.lookup_hosts(_rows(spark, data_dir))
 
 
-def dns_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current lookup per host key from the stored answers."""
-    return dns_ops.current_lookups(tables.dns_answers(spark, data_dir))
+def merge_lookups(spark: SparkSession, store: str, answers: DataFrame) -> None:
+    """Merges a batch of answers into the host table at ``store``, which is made if missing.
+
+    Each merge writes a new version of the table, in use once complete, so a failed
+    merge changes nothing and can be run again. Run one merge at a time.
+    """
+    merged = dns_ops.latest_states(dns_ops.lookup_states(answers))
+    stored = latest_version(spark, store)
+    if stored is not None:
+        merged = dns_ops.merge_states(spark.read.parquet(stored), dns_ops.lookup_states(answers))
+    version = new_version(store)
+    merged.write.parquet(version)
+    mark_complete(spark, version)
+
+
+def stored_lookups(spark: SparkSession, store: str) -> DataFrame:
+    """The current lookup of every host in the host table at ``store``."""
+    version = latest_version(spark, store)
+    if version is None:
+        raise FileNotFoundError(f"no host table at {store}")
+    return dns_ops.describe_states(spark.read.parquet(version))
+
+
+def dns_current_upsert(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merges the stored answers into the host table at ``store`` (a new one if not given) and returns it."""
+    store = store or scratch_path(spark, "hosts")
+    merge_lookups(spark, store, tables.dns_answers(spark, data_dir))
+    return stored_lookups(spark, store)
 
 
 def host_dns_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +89,7 @@ FROM r GROUP BY status
 def dns_pending_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts the resolver still has to look up, so a restarted job resumes."""
     hosts = dns_lookup_hosts(spark, data_dir)
-    return dns_ops.pending_hosts(hosts, dns_current_upsert(spark, data_dir))
+    return dns_ops.pending_hosts(hosts, dns_ops.current_lookups(tables.dns_answers(spark, data_dir)))
 
 
 def shared_address_host_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,6 @@ import math
 import os
 import random
 import re
-import time
-import uuid
 from multiprocessing.pool import ThreadPool
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -27,12 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import metrics
+from linkscope.workspace import latest_version, mark_complete, new_version
 
 SEED = 42
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z"
 MODEL_NAMES = ("rf", "gbt", "lr")
 FEATURES = "features"
-_COMPLETE = "_COMPLETE"
 
 
 def classifier(name: str, features_col: str = FEATURES, weight_col: str | None = None,
@@ -137,32 +135,13 @@ def save_model(model: PipelineModel, path: str) -> str:
     The version counts only once it is marked complete, so a failed save leaves the
     model that was there before in use.
     """
-    version = os.path.join(path, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    version = new_version(path)
     model.save(version)
-    spark = SparkSession.getActiveSession()
-    mark, fs = _file_system(spark, os.path.join(version, _COMPLETE))
-    fs.create(mark).close()
+    # Not the active session: that one is unknown in threads that fit side by side.
+    mark_complete(SparkSession.builder.getOrCreate(), version)
     return path
 
 
-def _file_system(spark: SparkSession, path: str):
-    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def saved_version(spark: SparkSession, path: str) -> str | None:
-    """Path of the latest complete version of the model saved at ``path``; None without one."""
-    p, fs = _file_system(spark, path)
-    names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
-    found = (os.path.join(path, n) for n in names)
-    return next((v for v in found if path_exists(spark, os.path.join(v, _COMPLETE))), None)
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _file_system(spark, path)
-    return fs.exists(p)
-
-
 def model_path(models_dir: str, name: str) -> str:
     return os.path.join(models_dir, name)
 
@@ -173,7 +152,7 @@ def load_model(spark: SparkSession, models_dir: str, name: str, known: tuple[str
     if name not in allowed:
         raise ValueError(f"unknown model name {name!r}; expected one of {allowed}")
     path = model_path(models_dir, name)
-    version = saved_version(spark, path)
+    version = latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no saved model at {path}")
     return PipelineModel.load(version)

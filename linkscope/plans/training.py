@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from linkscope.functions.labels import is_binary
 from linkscope.functions.lexical import FULL40, LEXICAL35
 from linkscope.operators import metrics
+from linkscope.operators.featurize import featurize
 from linkscope.operators.sampling import class_weights, downsample, split
 from linkscope.plans import models as M
 from linkscope.plans.features import feature_table
+from linkscope.sources import tables
 from linkscope.workspace import checkpoint_dir, scratch_path
 
 METRIC_COLS = ["accuracy", "precision", "recall", "f1", "auc"]
@@ -141,6 +143,38 @@ def dns_feature_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, out, "feature_set string, " + _METRICS_SCHEMA)
 
 
+def retrain_and_promote(spark: SparkSession, models_dir: str, name: str, current: DataFrame, added: DataFrame,
+                        slots: list[str] = FULL40) -> DataFrame:
+    """Refits the saved model ``name`` with ``added`` rows and saves the new one if it does better.
+
+    Both models are judged by ROC AUC on the held-out URLs of ``current`` and ``added``
+    together. The saved model stays in use on a tie, and when the run fails.
+    """
+    saved = M.load_model(spark, models_dir, name)
+    (old_train, old_test), (new_train, new_test) = split(current), split(added)
+    train, test = old_train.unionByName(new_train), old_test.unionByName(new_test)
+    retrained = M.single_pipeline(name, slots).fit(train)
+    n_test = test.count()
+    found = [("current", old_train.count(), n_test, *metric_row(saved, test, name)),
+             ("retrained", train.count(), n_test, *metric_row(retrained, test, name))]
+    better = (found[1][-1] or 0.0) > (found[0][-1] or 0.0)
+    if better:
+        M.save_model(retrained, M.model_path(models_dir, name))
+    return _rows(spark, [(*found[0], not better), (*found[1], better)],
+                 _TRAIN_SCHEMA.replace("model_name", "candidate") + ", in_use boolean")
+
+
+def retrain_promote_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fits and saves a random forest on the feed, then retrains it with the next export and keeps the better one."""
+    models_dir = scratch_path(spark, "models")
+    batch = tables.labelled_rows(tables.read_raw_feed(spark, tables.table_path(data_dir, "feed_batch")))
+    added = featurize(batch, tables.dns_answers(spark, data_dir), "full40", keep=["_c0", "url", "label"])
+    feed = labelled_features(spark, data_dir).hint("rebalance")
+    with persisted(feed, added.where(is_binary(F.col("label"))).hint("rebalance")) as (current, new):
+        M.save_model(M.single_pipeline("rf", FULL40).fit(split(current)[0]), M.model_path(models_dir, "rf"))
+        return retrain_and_promote(spark, models_dir, "rf", current, new)
+
+
 def fit_stack(train: DataFrame, bases: list[str], meta: str = "lr", slots: list[str] = FULL40,
               weight_col: str | None = None):
     return M.stack_pipeline(bases, meta, slots, weight_col).fit(train)

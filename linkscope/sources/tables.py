@@ -28,6 +28,8 @@ SCORE_REQUESTS_SCHEMA = (
     "is_stacking boolean, base_model_names array<string>, meta_model_name string"
 )
 
+REQUEST_OUTCOMES_SCHEMA = "outcome_id bigint, request_id bigint, decided_at timestamp, label int"
+
 TRAIN_REQUESTS_SCHEMA = (
     "request_id bigint, submitted_at timestamp, file_path string, model_name string, "
     "search_type string, user_params array<struct<name:string,values:array<string>>>, "

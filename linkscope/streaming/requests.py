@@ -20,6 +20,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkscope.functions.times import utc_day
 from linkscope.operators.topk import top_k_per_group
 
 MODELS = ["rf", "gbt", "lr"]
@@ -53,11 +54,6 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", rejection_reason()).withColumn("accepted", F.col("reason").isNull())
 
 
-def utc_day(time: str) -> Column:
-    """Calendar day in UTC, whatever the session's time zone."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(time) / 86_400_000_000).cast("int"))
-
-
 def volume_windows(requests: DataFrame, width: str = "5 minutes") -> DataFrame:
     """Requests, distinct URLs and stack requests per event-time window and model name."""
     return (requests.groupBy(F.window("received_at", width).alias("w"), "model_name")
@@ -86,20 +82,45 @@ def approx_daily_urls(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
             .agg(F.approx_count_distinct("url", rsd).cast("double").alias("approx_urls")))
 
 
+def verdict_updates(requests: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The URL and the verdict that counts of each request with both, whichever came first.
+
+    Both streams are folded into one row of state per request: the latest verdict, ties to
+    the larger ``outcome_id``. A revised verdict gives the request's row anew.
+    """
+    verdict = "struct<decided_at:timestamp,outcome_id:bigint,label:int>"
+    arrived = requests.select("request_id", F.struct("url").alias("request"), F.lit(None).cast(verdict).alias("verdict"))
+    decided = outcomes.where(F.col("label").isin(0, 1) & F.col("request_id").isNotNull()).select(
+        "request_id", F.lit(None).cast("struct<url:string>").alias("request"),
+        F.struct("decided_at", "outcome_id", "label").alias("verdict"))
+    return (arrived.unionByName(decided).groupBy("request_id")
+            .agg(F.max("request").alias("request"), F.max("verdict").alias("verdict"))
+            .where(F.col("request").isNotNull() & F.col("verdict").isNotNull())
+            .select("request_id", "request.url", "verdict.*"))
+
+
+def latest_verdicts(updates: DataFrame) -> DataFrame:
+    """One labelled URL per request from all rows that :func:`verdict_updates` gave."""
+    newest = F.max(F.struct("decided_at", "outcome_id", "label", "url"))
+    return (updates.groupBy("request_id").agg(newest.alias("v"))
+            .select("request_id", "v.url", "v.label", "v.decided_at"))
+
+
 # ---- sinks --------------------------------------------------------------
 
-def append_batches(stream: DataFrame, table_path: str, checkpoint: str, transform=None):
+def append_batches(stream: DataFrame, table_path: str, checkpoint: str, transform=None, mode: str = "append"):
     """Starts a query writing each micro-batch to ``table_path/batch=<id>``.
 
     A replayed batch overwrites its own folder, so output is exactly once.
-    ``transform(batch_df, batch_id)`` may reshape each batch first.
+    ``transform(batch_df, batch_id)`` may reshape each batch first. Mode ``update`` appends the
+    changed rows of an aggregation.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch, batch_id) if transform else batch
         out.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
 
     return (stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint).outputMode("append").start())
+            .option("checkpointLocation", checkpoint).outputMode(mode).start())
 
 
 def replace_each_batch(stream: DataFrame, table_path: str, checkpoint: str, transform=None):

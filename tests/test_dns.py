@@ -49,7 +49,7 @@ def test_lookup_join_hot_key_path(spark):
     left = spark.range(0, 2000).select(F.col("id"), F.when(F.col("id") % 10 < 7, F.lit("hot"))
                                        .otherwise(F.concat(F.lit("k"), (F.col("id") % 50).cast("string"))).alias("k"))
     right = spark.createDataFrame([("hot", 1)] + [(f"k{i}", i) for i in range(0, 50, 2)], "k string, v int")
-    got = lookup_join(left, right, "k", max_broadcast_rows=0, min_hot_rows=100)
+    got = lookup_join(left, right, "k", max_broadcast_bytes=0, min_hot_rows=100)
     want = left.join(right, "k", "left")
     assert got.count() == 2000
     assert sorted(got.select("id", "v").collect()) == sorted(want.select("id", "v").collect())

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from linkscope.plans import dns, profile, service
+from linkscope.plans import dns, profile, service, training
 from linkscope.plans import models as M
 from linkscope.sources import tables
 
@@ -115,3 +115,31 @@ def test_train_on_own_file_and_score_a_list(spark, data_root):
     got = service.score_list(spark, urls, model, tables.dns_answers(spark, folder)).orderBy("position").collect()
     assert [r["url"] for r in got] == urls and got[0][2:] == got[3][2:] and got[1][2:] == got[2][2:]
     assert all(r["confidence"] == max(r["p_phishing"], 1 - r["p_phishing"]) for r in got)
+
+
+def test_host_table_merges_batches_in_any_order(spark):
+    later = T0 + dt.timedelta(days=1)
+    rows = [(5, "A.example.", T0, "ok", 1, " 192.0.2.2", 60), (5, "a.example", T0, "ok", 0, "192.0.2.1", 60),
+            (6, "a.example", later, "timeout", None, None, None), (7, "b.example", later, "ok", 0, "192.0.2.3", 60),
+            (8, "b.example", later, "ok", 1, "192.0.2.5", 60), (8, "b.example", later, "ok", 0, "192.0.2.4", 60)]
+    want = [("a.example", 6, later, "timeout", 0, None), ("b.example", 8, later, "ok", 2, "192.0.2.4")]
+    for batches in ([rows], [rows[:1], rows[1:5], rows[5:]], [rows[4:], rows[2:4], rows[:2], rows[4:]]):
+        store = os.path.join(tempfile.mkdtemp(prefix="store-"), "hosts")
+        for batch in batches:
+            dns.merge_lookups(spark, store, spark.createDataFrame(batch, tables.DNS_ANSWERS_SCHEMA))
+        assert sorted(tuple(r) for r in dns.stored_lookups(spark, store).collect()) == want
+
+
+def test_retraining_keeps_the_better_model(spark):
+    def rows(n, flip):
+        return spark.createDataFrame([(f"{flip}-{i}", float(i % 10), int((i % 10 > 4) != flip)) for i in range(n)], "url string, x double, label int")
+
+    folder = tempfile.mkdtemp(prefix="models-")
+    M.save_model(M.single_pipeline("rf", ["x"]).fit(rows(200, True)), M.model_path(folder, "rf"))
+    args = rows(200, False), rows(400, False)
+    first = {r["candidate"]: r for r in training.retrain_and_promote(spark, folder, "rf", *args, slots=["x"]).collect()}
+    assert first["retrained"]["in_use"] and not first["current"]["in_use"] and first["retrained"]["auc"] == 1.0
+    assert first["retrained"]["n_train"] + first["retrained"]["n_test"] == 600
+    # The saved model is as good now, so it stays.
+    again = {r["candidate"]: r["in_use"] for r in training.retrain_and_promote(spark, folder, "rf", *args, slots=["x"]).collect()}
+    assert again == {"current": True, "retrained": False}

@@ -7,6 +7,7 @@ import tempfile
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from linkscope.plans.evaluation import weekly_quality
 from linkscope.sources.tables import SCORE_REQUESTS_SCHEMA
 from linkscope.streaming import jobs
 from linkscope.streaming import requests as rq
@@ -90,3 +91,41 @@ def test_streams_and_lateness_agree_on_file_and_folder(spark):
     bounds = [("on_time", -1, 60), ("minutes", 60, 600), ("hour", 600, 3600), ("hours", 3600, 86400), ("days", 86400, 1e18)]
     want = {n: [x for x in late.values() if low < x <= high] for n, low, high in bounds}
     assert got == {n: (len(x), max(x)) for n, x in want.items() if x}
+
+
+def _outcomes(folder, name, rows):
+    # Verdicts are made up for the test.
+    cols = list(zip(*rows))
+    pq.write_table(pa.table({
+        "outcome_id": pa.array(cols[0], pa.int64()), "request_id": pa.array(cols[1], pa.int64()),
+        "decided_at": pa.array(cols[2], pa.timestamp("us", tz="UTC")), "label": pa.array(cols[3], pa.int32()),
+    }), os.path.join(folder, "request_outcomes.parquet", name))
+
+
+def test_feedback_joins_both_orders_and_resumes(spark):
+    folder, work = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    for table in ("score_requests", "request_outcomes"):
+        os.mkdir(os.path.join(folder, f"{table}.parquet"))
+    at = [T0 + dt.timedelta(hours=h) for h in range(5)]
+    _write(folder, "score_requests.parquet/part-0001.parquet", [_req(1), _req(2), _req(2), _req(3), _req(4)])
+    # 3 has no usable verdict, 9 never arrives, 5 arrives after its verdict.
+    _outcomes(folder, "part-0001.parquet", [(1, 1, at[1], 1), (2, 2, at[2], 0), (3, 3, at[1], 7), (4, 3, at[2], None), (5, 9, at[1], 1), (6, 5, at[1], 1)])
+    first = {r["request_id"]: r["label"] for r in jobs.feedback_feed_stream(spark, folder, work).collect()}
+    assert first == {1: 1, 2: 0}
+    # After a stop: a revised verdict, an older one that comes late, a tie and the missing request.
+    _write(folder, "score_requests.parquet/part-0002.parquet", [_req(5), _req(1)])
+    _outcomes(folder, "part-0002.parquet", [(7, 1, at[3], 0), (8, 2, at[1], 1), (9, 4, at[1], 0), (10, 4, at[1], 1), (1, 1, at[1], 1)])
+    got = {r["request_id"]: (r["url"], r["label"]) for r in jobs.feedback_feed_stream(spark, folder, work).collect()}
+    assert got == {1: ("http://u1.example/", 0), 2: ("http://u2.example/", 0), 4: ("http://u1.example/", 1), 5: ("http://u2.example/", 1)}
+
+
+def test_weekly_quality(spark):
+    monday = dt.datetime(2026, 3, 2)
+    rows = [(monday, "rf", 1, 0.9, 1), (monday + dt.timedelta(days=6, hours=23), "rf", 1, 0.8, 0), (monday, "rf", 0, 0.1, 0),
+            (monday, "rf", 0, 0.2, None), (monday - dt.timedelta(seconds=1), "rf", 1, 0.7, 1), (monday, "stack", 0, 0.3, None)]
+    df = spark.createDataFrame(rows, "received_at timestamp, scorer string, prediction int, p_phishing double, label int")
+    got = {(r["week_start"], r["scorer"]): tuple(r)[2:] for r in weekly_quality(df).collect()}
+    week, before = dt.date(2026, 3, 2), dt.date(2026, 2, 23)
+    assert got[week, "rf"] == (4, 3, 1, 2 / 3, 0.5, 1.0, 2 / 3, 1.0)
+    assert got[before, "rf"] == (1, 1, 1, 1.0, 1.0, 1.0, 1.0, None)
+    assert got[week, "stack"] == (1, 0, 0, 0.0, 0.0, 0.0, 0.0, None) and len(got) == 3
