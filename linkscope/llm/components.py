@@ -13,12 +13,26 @@ from pyspark.sql import functions as F
 
 from linkscope.workspace import checkpoint_dir
 
+#: A key with more than one in so many rows is frequent, so there are fewer frequent keys than this.
+FREQUENT = 1_000
 
-def _star(edges: DataFrame, large: bool) -> DataFrame:
+
+def join_counted(rows: DataFrame, table: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """Inner join of ``rows`` to ``table``, which has one row per key, with the number of its ``rows`` in ``n``.
+
+    ``n_rows`` is the number of ``rows``. Rows of frequent keys stay where they are and
+    meet a broadcast of those keys; only the others are shuffled. ``n`` is left out.
+    """
+    frequent = F.broadcast(table.where(F.col("n") * FREQUENT > n_rows).drop("n"))
+    rest = table.where(F.col("n") * FREQUENT <= n_rows).drop("n")
+    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(rest, key))
+
+
+def _star(edges: DataFrame, n_edges: int, large: bool) -> DataFrame:
     """Links each node's larger (or smaller) neighbours, and then itself, to the smallest of them all."""
     both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
-    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    linked = both.join(least, "a")
+    least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
+    linked = join_counted(both, least, "a", n_edges)
     moved = linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
     if not large:
         moved = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))
@@ -41,6 +55,8 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        now = _star(_star(now, large=True), large=False).checkpoint()
+        larger = _star(now, state[0], large=True).persist()
+        now = _star(larger, state[0], large=False).checkpoint()
+        larger.unpersist()
     return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkscope.llm.components import components
+from linkscope.llm.components import components, join_counted
 from linkscope.llm.hashing import WordHasher, hashed_rows, mix, windows
 from linkscope.llm.repeats import version_of
 from linkscope.sources.tables import table_path
@@ -207,8 +207,8 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
     shared = under.groupBy("key").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most")).where("least < most")
     groups = components(under.join(shared.select("key", "least"), "key").select("set_id", "least"))
 
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    placed = (groups.join(sizes, "component").join(sets.select("set_id", "copies", "first_id"), F.col("node") == F.col("set_id"))
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"), F.count("*").alias("n"))
+    placed = (join_counted(groups, sizes, "component", groups.count()).join(sets.select("set_id", "copies", "first_id"), F.col("node") == F.col("set_id"))
               .select("set_id", "copies", "first_id", "component", "blocks", F.pmod(F.xxhash64("set_id"), "blocks").alias("side")))
     n_placed = placed.count()
     with_text = docs.select(F.col("doc_id").alias("first_id"), "text").join(
@@ -230,10 +230,13 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
     classes = components(found.where("set_id != near").select("set_id", "near"))
     labelled = (sets.select("set_id", "copies", "first")
                 .join(classes.withColumnsRenamed({"node": "set_id"}), "set_id", "left").join(links, "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")))
-    firsts = labelled.groupBy("component").agg(F.min("first").alias("class"))
-    result = (rows.select("doc_id", "version", "set_id").join(
-        labelled.join(firsts, "component").select("set_id", "class", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), "set_id", "left"))
+                .withColumn("component", F.coalesce("component", "set_id")).checkpoint())
+    firsts = labelled.groupBy("component").agg(F.min("first").alias("class"), F.count("*").alias("n"))
+    known = join_counted(labelled, firsts, "component", sets.count()).select(
+        "set_id", "class", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n")).checkpoint()
+    ids = rows.select("doc_id", "version", "set_id")
+    result = join_counted(ids.where("set_id is not null"), known, "set_id", rows.count()).unionByName(
+        ids.where("set_id is null"), allowMissingColumns=True)
     return result.select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "version",
                          F.nullif(F.coalesce("class.doc_id", "doc_id"), F.lit(_NO_ID)).alias("class_id"),
                          F.coalesce("class.version", "version").alias("class_version"),
