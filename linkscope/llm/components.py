@@ -18,24 +18,31 @@ FREQUENT = 1_000
 
 
 def join_counted(rows: DataFrame, table: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Inner join of ``rows`` to ``table``, which has one row per key, with the number of its ``rows`` in ``n``.
+    """Left join of ``rows`` to ``table``, which has one row per key, with the number of its ``rows`` in ``n``.
 
-    ``n_rows`` is the number of ``rows``. Rows of frequent keys stay where they are and
-    meet a broadcast of those keys; only the others are shuffled. ``n`` is left out.
+    ``n_rows`` is the number of ``rows``. Frequent keys are looked up in a broadcast, and
+    their rows, like those with a NULL key, are then spread evenly. ``n`` is left out.
     """
-    frequent = F.broadcast(table.where(F.col("n") * FREQUENT > n_rows).drop("n"))
-    rest = table.where(F.col("n") * FREQUENT <= n_rows).drop("n")
-    return rows.join(frequent, key).unionByName(rows.join(frequent.select(key), key, "left_anti").join(rest, key))
+    often = F.col("n") * FREQUENT > n_rows
+    values = F.struct(*[c for c in table.columns if c not in (key, "n")])
+    frequent = F.broadcast(table.where(often).select(key, values.alias("_often")))
+    rest = table.where(~often).select(F.col(key).alias("_key"), values.alias("_seldom"))
+    place = F.when(F.col("_often").isNull() & F.col(key).isNotNull(), F.col(key)).otherwise(F.xxhash64(*rows.columns))
+    found = F.when(F.col(key).isNotNull(), F.coalesce("_often", "_seldom")).alias("_found")
+    return (rows.join(frequent, key, "left").join(rest, place == F.col("_key"), "left")
+            .select(*rows.columns, found).select(*rows.columns, "_found.*"))
 
 
 def _star(edges: DataFrame, n_edges: int, large: bool) -> DataFrame:
     """Links each node's larger (or smaller) neighbours, and then itself, to the smallest of them all."""
-    both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))) if large else edges
+    link = lambda a, b: F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
+    both = edges.select(F.inline(F.array(link("a", "b"), link("b", "a")))) if large else edges
     least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"), F.count("*").alias("n"))
     linked = join_counted(both, least, "a", n_edges)
-    moved = linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
-    if not large:
-        moved = linked.select(F.col("b").alias("a"), F.col("least").alias("b")).union(least.select("a", F.col("least").alias("b")))
+    if large:
+        moved = linked.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("least").alias("b"))
+    else:
+        moved = linked.select(F.inline(F.array(link("b", "least"), link("a", "least"))))
     return moved.where("a != b").distinct()
 
 
@@ -55,8 +62,6 @@ def components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
-        larger = _star(now, state[0], large=True).persist()
-        now = _star(larger, state[0], large=False).checkpoint()
-        larger.unpersist()
+        now = _star(_star(now, state[0], large=True), state[0], large=False).checkpoint()
     return (now.select(F.col("a").alias("node"), F.col("b").alias("component"))
             .union(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()))

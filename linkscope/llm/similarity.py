@@ -230,13 +230,11 @@ def similar_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, tre
     classes = components(found.where("set_id != near").select("set_id", "near"))
     labelled = (sets.select("set_id", "copies", "first")
                 .join(classes.withColumnsRenamed({"node": "set_id"}), "set_id", "left").join(links, "set_id", "left")
-                .withColumn("component", F.coalesce("component", "set_id")).checkpoint())
+                .withColumn("component", F.coalesce("component", "set_id")))
     firsts = labelled.groupBy("component").agg(F.min("first").alias("class"), F.count("*").alias("n"))
     known = join_counted(labelled, firsts, "component", sets.count()).select(
         "set_id", "class", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.col("copies").alias("n")).checkpoint()
-    ids = rows.select("doc_id", "version", "set_id")
-    result = join_counted(ids.where("set_id is not null"), known, "set_id", rows.count()).unionByName(
-        ids.where("set_id is null"), allowMissingColumns=True)
+    result = join_counted(rows.select("doc_id", "version", "set_id"), known, "set_id", rows.count())
     return result.select(F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "version",
                          F.nullif(F.coalesce("class.doc_id", "doc_id"), F.lit(_NO_ID)).alias("class_id"),
                          F.coalesce("class.version", "version").alias("class_version"),
