@@ -137,13 +137,13 @@ def read_processed(spark: SparkSession, path: str, slots: str = "core36") -> Dat
 
 
 def write_processed(df: DataFrame, path: str, legacy_names: bool = False) -> None:
-    """Writes a feature table as Parquet or header CSV, replacing what is there."""
+    """Writes a feature table as Parquet or header CSV to a new path."""
     if legacy_names:
         df = df.withColumnsRenamed({new: old for old, new in lx.LEGACY_SYMBOL_NAMES.items()})
     if path.endswith(".parquet"):
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
     elif path.endswith(".csv"):
-        df.write.mode("overwrite").options(header=True, quoteAll=True, **_CSV_OPTIONS).csv(path)
+        df.write.options(header=True, quoteAll=True, **_CSV_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported feature table format: {path!r} (use .parquet or .csv)")
 

@@ -3,8 +3,9 @@
 Each job is a function from a streaming DataFrame of requests to a
 streaming result, plus a sink that makes it restartable: the query keeps its
 progress and operator state in a checkpoint folder, and every micro-batch is
-written to a folder named by its batch id, so a batch replayed after a crash
-replaces its own output instead of adding to it.
+written as a version of the batch with its id, so a batch replayed after a crash
+supersedes its own output instead of adding to it. Aggregations write only the
+rows that a batch changed; readers take the latest of each.
 
 Deliveries sharing a ``request_id`` are copies; de-duplication keeps every
 id seen in state, because a copy may arrive after arbitrarily many later
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from linkscope.functions.times import utc_day
 from linkscope.operators.topk import top_k_per_group
+from linkscope.workspace import latest_versions, mark_complete, new_version
 
 MODELS = ["rf", "gbt", "lr"]
 
@@ -54,13 +56,23 @@ def validate(requests: DataFrame) -> DataFrame:
     return requests.withColumn("reason", rejection_reason()).withColumn("accepted", F.col("reason").isNull())
 
 
-def volume_windows(requests: DataFrame, width: str = "5 minutes") -> DataFrame:
-    """Requests, distinct URLs and stack requests per event-time window and model name."""
-    return (requests.groupBy(F.window("received_at", width).alias("w"), "model_name")
-            .agg(F.count(F.lit(1)).alias("n_requests"),
-                 F.size(F.collect_set("url")).cast("bigint").alias("n_urls"),
-                 F.count_if(F.col("is_stacking")).alias("n_stacking"))
-            .select(F.col("w.start").alias("window_start"), "model_name", "n_requests", "n_urls", "n_stacking"))
+def url_window_counts(requests: DataFrame, width: str = "5 minutes") -> DataFrame:
+    """Requests and stack requests per event-time window, model name and URL."""
+    return (requests.groupBy(F.window("received_at", width).alias("w"), "model_name", "url")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count_if(F.col("is_stacking")).alias("n_stacking"))
+            .select(F.col("w.start").alias("window_start"), "model_name", "url", "n_requests", "n_stacking"))
+
+
+def volume_windows(url_counts: DataFrame) -> DataFrame:
+    """Requests, distinct URLs and stack requests per window and model name, from current counts by URL."""
+    return (url_counts.groupBy("window_start", "model_name")
+            .agg(F.sum("n_requests").alias("n_requests"), F.count("url").alias("n_urls"), F.sum("n_stacking").alias("n_stacking")))
+
+
+def latest_counts(updates: DataFrame, keys: list[str]) -> DataFrame:
+    """The current row of each key from all that a growing count gave: the largest."""
+    counts = [c for c in updates.columns if c not in keys]
+    return updates.groupBy(*keys).agg(*[F.max(c).alias(c) for c in counts])
 
 
 def url_day_counts(requests: DataFrame) -> DataFrame:
@@ -108,32 +120,27 @@ def latest_verdicts(updates: DataFrame) -> DataFrame:
 
 # ---- sinks --------------------------------------------------------------
 
+def write_batch(batch: DataFrame, table_path: str, batch_id: int) -> None:
+    """Stores a micro-batch, its id in ``_batch``; it counts once it is whole, in place of an earlier try."""
+    version = new_version(os.path.join(table_path, f"{batch_id:012d}"))
+    batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.parquet(version)
+    mark_complete(batch.sparkSession, version)
+
+
 def append_batches(stream: DataFrame, table_path: str, checkpoint: str, transform=None, mode: str = "append"):
-    """Starts a query writing each micro-batch to ``table_path/batch=<id>``.
+    """Starts a query that adds each micro-batch to the table at ``table_path``, exactly once.
 
-    A replayed batch overwrites its own folder, so output is exactly once.
     ``transform(batch_df, batch_id)`` may reshape each batch first. Mode ``update`` appends the
     changed rows of an aggregation.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(os.path.join(table_path, f"batch={batch_id}"))
+        write_batch(transform(batch, batch_id) if transform else batch, table_path, batch_id)
 
     return (stream.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint).outputMode(mode).start())
 
 
-def replace_each_batch(stream: DataFrame, table_path: str, checkpoint: str, transform=None):
-    """Starts a complete-mode query whose every batch rewrites the result table."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(table_path)
-
-    return (stream.writeStream.foreachBatch(write)
-            .option("checkpointLocation", checkpoint).outputMode("complete").start())
-
-
 def read_batches(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """The appended table written by :func:`append_batches`, without its batch folders."""
-    names = [f.split()[0] for f in schema.split(", ")]
-    return spark.read.parquet(table_path).select(*names)
+    """The table written by :func:`append_batches`; ``schema`` may name ``_batch``."""
+    paths = latest_versions(spark, table_path)
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -65,3 +65,11 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     names = sorted((s.getPath().getName() for s in fs.listStatus(p)), reverse=True) if fs.exists(p) else []
     found = (os.path.join(path, n) for n in names)
     return next((v for v in found if path_exists(spark, os.path.join(v, _COMPLETE))), None)
+
+
+def latest_versions(spark: SparkSession, folder: str) -> list[str]:
+    """Path of the latest complete version of everything stored under ``folder``."""
+    p, fs = _file_system(spark, folder)
+    names = sorted(s.getPath().getName() for s in fs.listStatus(p)) if fs.exists(p) else []
+    found = (latest_version(spark, os.path.join(folder, n)) for n in names)
+    return [v for v in found if v is not None]

@@ -65,7 +65,7 @@ def test_windows_count_late_requests(spark):
     rows = [_req(1, 0), _req(2, 1), _req(3, 6), _req(4, 2 * 24 * 60), _req(5, 1, model="lr")]
     df = spark.createDataFrame(rows, SCORE_REQUESTS_SCHEMA)
     got = {(r["window_start"], r["model_name"]): (r["n_requests"], r["n_urls"])
-           for r in rq.volume_windows(df).collect()}
+           for r in rq.volume_windows(rq.url_window_counts(df)).collect()}
     assert got[(T0, "rf")] == (2, 2) and got[(T0, "lr")] == (1, 1)
     assert got[(T0 + dt.timedelta(minutes=5), "rf")] == (1, 1)
     assert len(got) == 4
