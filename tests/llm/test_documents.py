@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from linkscope.llm import decontaminate, language, quality, repeats, similarity
-from linkscope.llm.components import components
+from linkscope.llm.components import components, join_counted
 from linkscope.llm.hashing import WordHasher, hashed_rows, windows
 
 DOCS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
@@ -163,6 +163,16 @@ def test_components_of_chain_and_star(spark):
 
 # ---- contamination ----
 
+def test_frequent_rare_and_missing_keys_are_looked_up(spark, monkeypatch):
+    monkeypatch.setattr("linkscope.llm.components.FREQUENT", 4)
+    keys = [1] * 30 + [2] * 5 + [3] * 2 + [None] * 3 + [9]
+    rows = spark.createDataFrame(list(enumerate(keys)), "i bigint, key bigint")
+    names = spark.createDataFrame([(1, "a", 30), (2, "b", 5), (3, None, 2), (4, "d", 0)], "key bigint, name string, n bigint")
+    got = join_counted(rows, names, "key", len(keys))
+    assert got.columns == ["i", "key", "name"]
+    assert sorted(map(tuple, got.collect())) == [(i, k, {1: "a", 2: "b"}.get(k)) for i, k in enumerate(keys)]
+
+
 def test_contamination_matches_counting(spark):
     items = [" ".join(words(n, 300 + n, 10**6)) for n in (5, 9, 14, 40, 120)] + ["too short item", None, ""]
     inside = [f"{' '.join(words(900, i))} {item} {' '.join(words(900, -i))}" for i, item in enumerate(items[:5])]
