@@ -93,6 +93,41 @@ def test_streams_and_lateness_agree_on_file_and_folder(spark):
     assert got == {n: (len(x), max(x)) for n, x in want.items() if x}
 
 
+def test_counts_grow_over_files_and_restarts(spark):
+    folder, work = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    os.mkdir(os.path.join(folder, "score_requests.parquet"))
+    # Requests 0 and 3 share a URL; the second file brings one more for it, a copy and a late one.
+    _write(folder, "score_requests.parquet/part-0001.parquet", [_req(0), _req(1), _req(3), _req(4, 6)])
+    _write(folder, "score_requests.parquet/part-0002.parquet", [_req(6), _req(0), _req(7, -24 * 60)])
+
+    def run():
+        windows = {(r["window_start"], r["n_requests"], r["n_urls"]) for r in jobs.request_volume_windows(spark, folder, os.path.join(work, "a")).collect()}
+        hot = [tuple(r) for r in jobs.hot_url_windows(spark, folder, os.path.join(work, "b")).collect()]
+        days = {r["day"]: r["approx_urls"] for r in jobs.approx_distinct_urls_stream(spark, folder, os.path.join(work, "c")).collect()}
+        return windows, hot, days
+
+    minute, day = dt.timedelta(minutes=1), T0.date()
+    late = (T0 - 24 * 60 * minute, 1, 1)
+    assert run() == ({(T0, 4, 2), (T0 + 5 * minute, 1, 1), late},
+                     [(day, 1, "http://u0.example/", 3), (day, 2, "http://u1.example/", 2)],
+                     {day: 2.0, day - dt.timedelta(days=1): 1.0})
+    _write(folder, "score_requests.parquet/part-0003.parquet", [_req(8), _req(6)])
+    windows, _, days = run()
+    assert windows == {(T0, 5, 3), (T0 + 5 * minute, 1, 1), late} and days[day] == 3.0
+
+
+def test_unfinished_batches_do_not_count(spark):
+    table = os.path.join(tempfile.mkdtemp(prefix="stream-out-"), "table")
+    assert rq.read_batches(spark, table, "id bigint").count() == 0
+    rq.write_batch(spark.range(3), table, 0)
+    spark.range(50, 60).write.parquet(os.path.join(table, f"{0:012d}", "99999999999999999999-unfinished"))
+    assert sorted(r[0] for r in rq.read_batches(spark, table, "id bigint").collect()) == [0, 1, 2]
+    rq.write_batch(spark.range(4), table, 0)  # the same batch, replayed
+    rq.write_batch(spark.range(10, 11), table, 1)
+    got = rq.read_batches(spark, table, "id bigint, _batch bigint").collect()
+    assert sorted(map(tuple, got)) == [(0, 0), (1, 0), (2, 0), (3, 0), (10, 1)]
+
+
 def _outcomes(folder, name, rows):
     # Verdicts are made up for the test.
     cols = list(zip(*rows))
