@@ -84,6 +84,23 @@ def test_mix_fits_targets(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
 
 
+def test_every_source_has_its_own_share(spark):
+    docs = spark.range(6000).selectExpr("id as doc_id", "'some words' as text", "concat('s', id % 1500) as source", "'en' as lang")
+    rates = [r["probability"] for r in mixing.mix(docs, keep=0.8).select("source", "probability").distinct().collect()]
+    assert len(rates) > 1400 and np.allclose(rates, 0.8)
+
+
+def test_many_combinations_are_raked_in_spark(spark, monkeypatch):
+    rows = [(i, "some words here", f"s{i % 7 * (i % 3)}", "en" if i % 5 else None) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string, lang string")
+    one = {r["doc_id"]: r["probability"] for r in mixing.mix(docs, keep=0.4).collect()}
+    monkeypatch.setattr(mixing, "MAX_LOCAL_CELLS", 5)
+    monkeypatch.setattr(mixing, "FREQUENT", 20)
+    two = {r["doc_id"]: r["probability"] for r in mixing.mix(docs, keep=0.4).collect()}
+    assert one.keys() == two.keys() and len(set(one.values())) > 3
+    assert all(abs(p - two[i]) < 1e-6 for i, p in one.items())
+
+
 def test_mix_draws_the_same_again(spark):
     docs = spark.createDataFrame([(i, None if i % 9 == 0 else "t", "s", None) for i in range(500)], "doc_id bigint, text string, source string, lang string")
     one, two = (sorted(r["doc_id"] for r in mixing.mix(d, keep=0.5).collect()) for d in (docs, docs.repartition(7)))
