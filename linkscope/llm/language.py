@@ -25,6 +25,9 @@ UNKNOWN = "und"
 BLOCK_CHARS = 512
 #: Bytes by which a size difference must grow for the odds to grow by e.
 BYTES_PER_NAT = 2.0
+#: Leads up to this are too narrow to tell a language. Of labelled texts kept out of the fit, half in another
+#: language or made of junk, many lie below it; those in one language throughout lie above, but for a few.
+MIN_MARGIN = 0.02
 
 
 @dataclass
@@ -89,7 +92,7 @@ def fit_languages(labelled: DataFrame, per_language: int = 200, chars: int = 100
     return LanguageModel({lang: "\n".join(t).encode() for lang, t in texts.items()})
 
 
-def identify(docs: DataFrame, model: LanguageModel, text: str = "text", min_margin: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, model: LanguageModel, text: str = "text", min_margin: float = MIN_MARGIN) -> DataFrame:
     """``docs`` with lang_pred, lang_score, lang_margin and lang_rejected added, one row out per row in.
 
     A row is rejected if it has no letter or if the winner's lead is

@@ -210,6 +210,18 @@ def test_language_on_held_out_texts(spark):
     assert [r["lang_pred"] == "und" for r in sorted(found, key=lambda r: r["doc_id"])[-7:]] == [True, True, True, False, True, False, False]
 
 
+def test_narrow_margins_are_rejected(spark):
+    alphabets = {"aa": "abcdefgh", "bb": "ijklmnop"}
+    rows = [(i, sentence(i, alphabets[lang]), lang) for i, lang in enumerate(list(alphabets) * 60)]
+    model = language.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    halves = [[" ".join(" ".join(sentence(i + 100 * j, letters) for j in range(12)).split()[:200]) for letters in alphabets.values()] for i in range(900, 912)]
+    clean = [t for pair in halves for t in pair]
+    texts = [" ".join(pair) for pair in halves] + clean + [" ".join(t.split()[:3]) for t in clean[:2]]
+    found = language.identify(table(spark, texts), model).orderBy("doc_id").collect()
+    assert all(r["lang_margin"] > 0 for r in found)
+    assert sum(r["lang_rejected"] for r in found[:12]) >= 8 and not any(r["lang_rejected"] for r in found[12:])
+
+
 def test_language_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id bigint, text string, lang string")
     assert language.identify(docs, language.fit_languages(docs)).first()["lang_pred"] == "und"
