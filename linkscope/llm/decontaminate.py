@@ -16,6 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkscope.llm.repeats import version_of
 from linkscope.sources.tables import table_path
 from linkscope.workspace import checkpoint_dir
 
@@ -37,13 +38,25 @@ def sketch_size(n_shingles: int, threshold: float, recall: float) -> int:
     return min(n_shingles, math.ceil(math.log(1 - recall) / math.log(1 - threshold))) if threshold < 1 else 1
 
 
+def _document() -> Column:
+    """What tells documents apart: doc_id, and the text where that is NULL. Never NULL itself, so joins find it."""
+    return F.struct("doc_id", F.when(F.col("doc_id").isNull(), version_of()).alias("version"))
+
+
 def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
     """(doc_id, item_id, containment): items of which a document holds ``threshold`` or more.
 
     ``docs`` needs doc_id and text, ``items`` item_id and text; other columns are
     ignored. Items of fewer than ``width`` words, and NULL texts, match nothing. Rows
-    of one doc_id count as one document, rows of one item_id as one item.
+    of one doc_id count as one document, rows of one item_id as one item. Rows without a
+    doc_id are told apart by their text.
     """
+    found = _contained(docs.select(_document().alias("document"), "text"), items, width, threshold, recall)
+    return found.select("document.doc_id", "item_id", "containment")
+
+
+def _contained(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
+    """``contained_items`` for ``docs`` (document, text)."""
     spark = docs.sparkSession
     known = (items.select("item_id", F.explode(shingle_hashes(F.col("text"), width)).alias("shingle")).distinct()
              .withColumn("n_shingles", F.count("*").over(Window.partitionBy("item_id"))).persist())
@@ -58,16 +71,16 @@ def contained_items(docs: DataFrame, items: DataFrame, width: int = 5, threshold
 
     bounded = F.broadcast if n_known <= MAX_BROADCAST_ROWS else (lambda df: df)
     vocabulary = known.select("shingle").distinct()
-    hits = (docs.select("doc_id", F.explode(shingle_hashes(F.col("text"), width)).alias("shingle"))
+    hits = (docs.select("document", F.explode(shingle_hashes(F.col("text"), width)).alias("shingle"))
             .join(bounded(vocabulary), "shingle", "left_semi").distinct())
     checkpoint_dir(spark)
     hits = hits.checkpoint()
-    candidates = hits.join(bounded(sketch), "shingle").select("doc_id", "item_id").distinct()
-    shared = (hits.join(bounded(known), "shingle").groupBy("doc_id", "item_id")
+    candidates = hits.join(bounded(sketch), "shingle").select("document", "item_id").distinct()
+    shared = (hits.join(bounded(known), "shingle").groupBy("document", "item_id")
               .agg(F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
               .where(F.col("n_shared") >= threshold * F.col("n_shingles") - 1e-9))
-    return (shared.join(candidates, ["doc_id", "item_id"], "left_semi")
-            .select("doc_id", "item_id", (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
+    return (shared.join(candidates, ["document", "item_id"], "left_semi")
+            .select("document", "item_id", (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,5 +91,5 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = contained_items(docs, items).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = _contained(docs.select(_document().alias("document"), "text"), items).select(F.col("document").alias("_document")).distinct()
+    return docs.withColumn("_document", _document()).join(found, "_document", "left_anti").select(*docs.columns)

@@ -185,6 +185,15 @@ def test_contamination_matches_counting(spark):
     assert got == {**{(i, i): 1.0 for i in range(5)}, (6, 4): round(111 / 116, 4), (7, 2): 1.0}
 
 
+def test_contamination_without_ids(spark):
+    item = " ".join(words(12, 5, 10**6))
+    docs = spark.createDataFrame([(None, f"before {item} after"), (None, "a clean text without an id"), (None, None), (1, item), (2, "clean")], "doc_id bigint, text string")
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {tuple(r) for r in decontaminate.contained_items(docs, items).collect()} == {(None, 7, 1.0), (1, 7, 1.0)}
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(None, "a clean text without an id"), (None, None), (2, "clean")}
+
+
 def test_contamination_without_items(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert decontaminate.contained_items(table(spark, ["a b c d e f"]), none).count() == 0
