@@ -76,10 +76,9 @@ def _contained(docs: DataFrame, items: DataFrame, width: int = 5, threshold: flo
     checkpoint_dir(spark)
     hits = hits.checkpoint()
     candidates = hits.join(bounded(sketch), "shingle").select("document", "item_id").distinct()
-    shared = (hits.join(bounded(known), "shingle").groupBy("document", "item_id")
-              .agg(F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
-              .where(F.col("n_shared") >= threshold * F.col("n_shingles") - 1e-9))
-    return (shared.join(candidates, ["document", "item_id"], "left_semi")
+    return (candidates.join(bounded(known), "item_id").join(hits, ["document", "shingle"]).groupBy("document", "item_id")
+            .agg(F.count("*").alias("n_shared"), F.first("n_shingles").alias("n_shingles"))
+            .where(F.col("n_shared") >= threshold * F.col("n_shingles") - 1e-9)
             .select("document", "item_id", (F.col("n_shared") / F.col("n_shingles")).alias("containment")))
 
 
