@@ -123,6 +123,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_unidentified(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose language can't be told, learned from the table's own ``lang``."""
-    found = identify(docs, fit_languages(docs))
+    """``docs`` without the rows whose language can't be told, learned from the table's own ``lang``.
+
+    If no row with text has a ``lang``, there is nothing to tell languages by, and every text with a letter stays.
+    """
+    model = fit_languages(docs)
+    if not model.samples:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs, model)
     return found.where(~F.col("lang_rejected")).select(*docs.columns)

@@ -236,6 +236,11 @@ def test_language_without_labels(spark):
     assert language.identify(docs, language.fit_languages(docs)).first()["lang_pred"] == "und"
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    docs = table(spark, ["some text", "12 34", None, "", "été"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r["doc_id"] for r in language.drop_unidentified(docs).collect()) == [0, 4]
+
+
 def test_quality_on_held_out_texts(spark):
     good = [" ".join(words(40, i)) for i in range(150)]
     bad = [" ".join(w.upper() + "!!" for w in words(40, 900 + i)) if i % 2 else " ".join(["same"] * 40 + words(5, i)) for i in range(150)]
