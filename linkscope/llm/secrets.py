@@ -9,6 +9,7 @@ only look random, such as UUIDs and embedded images, are on an allow-list.
 
 from __future__ import annotations
 
+import bisect
 import math
 import re
 from collections.abc import Iterator, Sequence
@@ -37,10 +38,11 @@ ALLOWED = (
     r"[0-9A-Fa-f]{8}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{4}-[0-9A-Fa-f]{12}",  # UUID
     r"data:[\w.+/-]+;base64,[A-Za-z0-9+/=]+",  # file inside a page
     r"sha(?:1|256|384|512)[-:=][A-Za-z0-9+/=]+",  # checksum of a public file
-    r"(?i:[a-z0-9+/_=-]*example[a-z0-9+/_=-]*)",  # placeholder in instructions
     r"(?:ABCDEFGHIJKLMNOPQRSTUVWXYZ|abcdefghijklmnopqrstuvwxyz)[A-Za-z0-9+/_=-]*",  # alphabet
 )
 BEFORE = 64
+#: A candidate with this word in it is a placeholder in instructions.
+_PLACEHOLDER = re.compile("example", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -102,28 +104,35 @@ def find_secrets(text: str | None, allowed: Sequence[str] = ALLOWED) -> list[tup
     """(kind, start, end) of every secret in ``text``, by start and then in the order of the kinds.
 
     Positions count characters; ``end`` is exclusive. Matches of one form don't overlap; a match
-    that is too short is passed over whole. A random-looking span is left out if a form's span
-    holds it, or if it overlaps something on the allow-list. NULL counts as an empty text.
+    that is too short is passed over whole. A random-looking span is left out if spans of the forms
+    cover it, or if it overlaps something on the allow-list. NULL counts as an empty text.
     """
     if not text:
         return []
     found = [(m.start(), rank, m.end()) for rank, (form, group, least) in enumerate(FORMS.values())
              for m in form.finditer(text) if m.end(group) - m.start(group) >= least]
-    known = sorted((start, end) for start, _, end in found)
+    known = _merged({(start, end) for start, _, end in found})
     harmless = re.compile("|".join(allowed)) if allowed else None
     for candidate in _CANDIDATE.finditer(text):
         spans = {(run.start() + a, run.start() + b) for kind in CLASSES for run in kind.run.finditer(text, *candidate.span())
                  for a, b in random_spans(run.group(), kind)}
-        if not spans:
+        if not spans or _PLACEHOLDER.search(text, *candidate.span()):
             continue
         near = [m.span() for m in harmless.finditer(text, max(0, candidate.start() - BEFORE), candidate.end())] if harmless else []
         for start, end in _merged(spans):
-            if not any(a <= start and end <= b for a, b in known) and not any(a < end and start < b for a, b in near):
+            held, allowed_before = _last_before(known, start + 1), _last_before(near, end)
+            if not (held and end <= held[1]) and not (allowed_before and start < allowed_before[1]):
                 found.append((start, len(FORMS), end))
     kinds = (*FORMS, ENTROPY)
     return [(kinds[rank], start, end) for start, rank, end in sorted(found)]
 
 
+def _last_before(spans: list[tuple[int, int]], at: int) -> tuple[int, int] | None:
+    """The last of some sorted spans that starts before ``at``."""
+    i = bisect.bisect_left(spans, (at,))
+    return spans[i - 1] if i else None
+
+
 def _merged(spans: set[tuple[int, int]]) -> list[tuple[int, int]]:
     out: list[tuple[int, int]] = []
     for start, end in sorted(spans):
