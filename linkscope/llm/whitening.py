@@ -13,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.functions import array_to_vector
+import pyarrow as pa
+from pyspark import StorageLevel
+from pyspark.mllib.linalg import DenseMatrix
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,20 +43,31 @@ def _stored(spark: SparkSession, rows: DataFrame, count: int) -> tuple[DataFrame
 def _matrices(stored: DataFrame, parts: int, mean: list[float]) -> Iterator[tuple[DataFrame, BlockMatrix, int]]:
     """Rows with their ``_index``, the matrix of these rows less the mean, and the tasks it needs.
 
-    An index without a row stands for zeros, which add nothing to a scatter matrix.
+    An index without a row stands for zeros, which add nothing to a scatter matrix. Each matrix
+    is kept (memory, then disk) until the next one is asked for.
     """
-    width = len(mean)
-    task_rows = max(BLOCK_ROWS, TASK_NUMBERS // width)
+    width, height = len(mean), BLOCK_ROWS
+    task_rows = max(height, TASK_NUMBERS // width)
     end, step = stored.agg(F.max("_at")).first()[0] + 1, max(1, TASKS * task_rows // parts)
+
+    def centred(rows: pa.Table) -> pa.Table:
+        out, index = np.zeros((height, width)), np.asarray(rows["_index"])
+        out[index % height] = np.asarray(rows["_x"].combine_chunks().flatten()).reshape(-1, width) - np.array(mean)
+        return pa.table({"number": index[:1] // height, "numbers": pa.array([out.ravel("F")], pa.list_(pa.float64()))})
+
     for low in range(0, end, step):
         high = min(low + step, end)
         rows = (stored.where((F.col("_at") >= low) & (F.col("_at") < high))
                 .withColumn("_index", (F.col("_at") - low) * parts + F.col("_part")))
-        tasks = -(-(high - low) * parts // task_rows)
-        centred = F.zip_with("_x", F.array(*map(F.lit, mean)), lambda x, m: x - m)
-        vectors = rows.select(F.col("_index").alias("index"), array_to_vector(centred).alias("vector")).repartition(tasks**2)
-        matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(vectors, "vector"), (high - low) * parts, width)
-        yield rows, matrix.toBlockMatrix(BLOCK_ROWS, width), tasks
+        count = (high - low) * parts
+        tasks = -(-count // task_rows)
+        blocks = (rows.select("_index", "_x", F.floor(F.col("_index") / height).alias("_block")).repartition(tasks**2, "_block")
+                  .groupBy("_block").applyInArrow(centred, "number bigint, numbers array<double>"))
+        dense = blocks.rdd.map(lambda r: ((r["number"], 0), DenseMatrix(height, width, r["numbers"])))
+        matrix = BlockMatrix(dense, height, width, -(-count // height) * height, width)
+        matrix.persist(StorageLevel.MEMORY_AND_DISK)
+        yield rows, matrix, tasks
+        matrix._java_matrix_wrapper._java_model.blocks().unpersist(False)
 
 
 def _scatter(matrix: BlockMatrix, tasks: int) -> np.ndarray:
@@ -91,8 +103,8 @@ def whiten(vectors: DataFrame, x: Column, components: int = 4) -> DataFrame:
     sums = [int(s) for s in sums]
     mean = [s / n for s in sums]
 
-    fit = list(_matrices(*_stored(spark, distinct, n), mean))
-    covariance = sum(_scatter(matrix, tasks) for _, matrix, tasks in fit) / n
+    fit = *_stored(spark, distinct, n), mean
+    covariance = sum(_scatter(matrix, tasks) for _, matrix, tasks in _matrices(*fit)) / n
     variance, axes = np.linalg.eigh(covariance)
     total = float(np.trace(covariance))
     order = [i for i in np.argsort(-variance, kind="stable")[:components] if variance[i] > CONSTANT * total]
@@ -100,20 +112,21 @@ def whiten(vectors: DataFrame, x: Column, components: int = 4) -> DataFrame:
         return vectors.limit(0).join(empty)
     scaled = axes[:, order] / np.sqrt(variance[order])
     weights = IndexedRowMatrix(spark.sparkContext.parallelize(list(enumerate(scaled.tolist())), 1)).toBlockMatrix(width, len(order))
-    identity = sum(_scatter(matrix.multiply(weights), tasks) for _, matrix, tasks in fit) / n
+    identity = sum(_scatter(matrix.multiply(weights), tasks) for _, matrix, tasks in _matrices(*fit)) / n
     error = float(np.abs(identity - np.eye(len(order))).max())
 
     summed = F.array(*(F.lit(s if abs(s) < 1 << 63 else None).cast("bigint") for s in sums))
     apart = F.zip_with("_x", summed, lambda a, s: F.try_subtract(F.try_multiply(a, F.lit(n).cast("bigint")), s))
     deviation = F.aggregate(apart, F.lit(0).cast("bigint"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
     shares = F.array(*(F.lit(float(variance[i]) / total) for i in order))
-    out = None
+    path = scratch_path(spark, "whitened")
     for part, matrix, _ in _matrices(stored, parts, mean):
-        projected = matrix.multiply(weights).toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
-        found = part.select("_index", *names, deviation.alias("deviation")).join(
-            spark.createDataFrame(projected, "_index bigint, _values array<double>"), "_index")
-        out = found if out is None else out.unionByName(found)
-    return (out.select(*names, "deviation", F.posexplode("_values").alias("_i", "whitened"))
+        projected = matrix.multiply(weights).blocks.flatMap(
+            lambda b: ((b[0][0] * b[1].numRows + i, row) for i, row in enumerate(b[1].toArray().tolist())))
+        (part.select("_index", *names, deviation.alias("deviation"))
+         .join(spark.createDataFrame(projected, "_index bigint, _values array<double>"), "_index")
+         .write.mode("append").parquet(path))
+    return (spark.read.parquet(path).select(*names, "deviation", F.posexplode("_values").alias("_i", "whitened"))
             .select(*names, (F.col("_i") + 1).alias("component"), F.lit(n).cast("bigint").alias("n"), "deviation", "whitened",
                     F.get(shares, F.col("_i")).alias("explained"), F.lit(error).alias("identity_error")))
 
