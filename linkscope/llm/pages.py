@@ -41,7 +41,7 @@ ASIDE_WORDS = set("ad ads advert advertisement banner breadcrumb comment comment
 ASIDE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 
 TOKEN = re.compile(
-    rf"<!--(?:.*?-->|.*)|<({'|'.join(HIDDEN.split())})\b[^>]*>(?:.*?</\1\s*>|.*)"
+    rf"<!--(?:.*?-->|.*)|<svg(?:\s[^>]*)?/>|<({'|'.join(HIDDEN.split())})(?=[\s/>])[^>]*>(?:.*?</\1\s*>|.*)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>|<[!?/][^>]*>|([^<]+|<)", re.S | re.I)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 

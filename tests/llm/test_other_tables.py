@@ -204,3 +204,10 @@ def test_built_in_pages_are_learned():
     labeller = pages.train(known * 3)
     assert all(labeller.label(names) == labels for names, labels in known)
     assert labeller.label([]) == []
+
+
+def test_tags_that_begin_like_hidden_ones_keep_the_page():
+    page = "<article><p>one</p>{}<p>two</p></article>"
+    texts = lambda tag: [b.text for b in pages.blocks_of(page.format(tag))]
+    assert texts("<title-card>x</title-card>") == texts("<select-menu>x</select-menu>") == ["one", "x", "two"]
+    assert texts("<svg/>") == texts('<svg width="1" />') == texts("<svg><title>x</title></svg>") == texts("<title>x</title>") == ["one", "two"]
