@@ -20,7 +20,7 @@ from linkscope.operators.featurize import (
     feature_array, featurize, rename_legacy_columns, with_lexical_features,
 )
 from linkscope.sources import tables
-from linkscope.workspace import scratch_path
+from linkscope.workspace import latest_version, mark_complete, new_version, scratch_path
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,16 +162,27 @@ def processed_features_scan(spark: SparkSession, data_dir: str, fmt: str = "csv"
 def build_feature_store(spark: SparkSession, data_dir: str, out_path: str, slots: str = "full40") -> DataFrame:
     """Featurizes the whole feed with stored DNS answers and writes it as Parquet.
 
-    A rerun replaces the table whole. Returns the table read back with its
-    declared schema.
+    A rerun replaces the table whole: it writes a new version under ``out_path``, which
+    counts once it is complete. Until then, or if the run fails, readers see the one before.
+    Returns the table read back with its declared schema.
     """
-    write_processed(feature_table(spark, data_dir, slots), out_path)
-    return read_processed(spark, out_path, slots)
+    version = new_version(out_path) + ".parquet"
+    write_processed(feature_table(spark, data_dir, slots), version)
+    mark_complete(spark, version)
+    return read_feature_store(spark, out_path, slots)
+
+
+def read_feature_store(spark: SparkSession, path: str, slots: str = "full40") -> DataFrame:
+    """The latest complete version of the feature table that ``build_feature_store`` keeps at ``path``."""
+    version = latest_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no complete feature table at {path}")
+    return read_processed(spark, version, slots)
 
 
 def feature_store_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the processed full40 table under the session's work folder."""
-    return build_feature_store(spark, data_dir, scratch_path(spark, "feature_store") + ".parquet")
+    return build_feature_store(spark, data_dir, scratch_path(spark, "feature_store"))
 
 
 def labelled_vectors(features: DataFrame, slots: str = "full40") -> DataFrame:
