@@ -25,11 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.operators import metrics
-from linkscope.workspace import latest_version, mark_complete, new_version
+from linkscope.workspace import latest_version, mark_complete, new_version, path_exists
 
 SEED = 42
 _NUMBER = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\Z"
 MODEL_NAMES = ("rf", "gbt", "lr")
+#: Rows that each task of a fit gets, where a table has so many.
+ROWS_PER_TASK = 50_000
 FEATURES = "features"
 
 
@@ -62,6 +64,15 @@ def classifier(name: str, features_col: str = FEATURES, weight_col: str | None =
     return est
 
 
+def for_fits(kept: DataFrame) -> DataFrame:
+    """A persisted table in no more tasks than its rows need.
+
+    Fits read their table hundreds of times. On small tables starting and merging many tasks
+    takes most of that time. The count fills the persisted table with all its own tasks first.
+    """
+    return kept.coalesce(max(1, math.ceil(kept.count() / ROWS_PER_TASK)))
+
+
 def assembler(slots: list[str], out: str = FEATURES) -> VectorAssembler:
     """Packs feature columns into a vector in slot order; names go in its metadata."""
     return VectorAssembler(inputCols=list(slots), outputCol=out, handleInvalid="error")
@@ -129,19 +140,28 @@ def evaluate(model: PipelineModel, test: DataFrame, name: str) -> list:
         scored.unpersist()
 
 
-def save_model(model: PipelineModel, path: str) -> str:
-    """Writes the model as a new version under ``path``.
+def save_model(model: PipelineModel, path: str, report: DataFrame | None = None) -> str:
+    """Writes the model as a new version under ``path``, with a table that reports on it if given.
 
     The version counts only once it is marked complete, so a failed save leaves the
     model that was there before in use.
     """
     version = new_version(path)
     model.save(version)
+    if report is not None:
+        report.write.parquet(os.path.join(version, "report"))
     # Not the active session: that one is unknown in threads that fit side by side.
     mark_complete(SparkSession.builder.getOrCreate(), version)
     return path
 
 
+def saved_report(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table saved with the model now in use at ``path``; None without a model or a table."""
+    version = latest_version(spark, path)
+    report = os.path.join(version, "report") if version else None
+    return spark.read.parquet(report) if report and path_exists(spark, report) else None
+
+
 def model_path(models_dir: str, name: str) -> str:
     return os.path.join(models_dir, name)
 
@@ -261,13 +281,27 @@ def n_candidates(grid: dict[str, list]) -> int:
     return math.prod(len(v) for v in grid.values()) if grid else 1
 
 
+def fit_key(est, candidate: dict, width: int) -> tuple:
+    """What decides the model of a candidate on ``width`` features: equal keys, equal models.
+
+    Forests name the size of their feature subsets by rule; different rules can mean the same number.
+    """
+    values = {p.name: v for p, v in candidate.items()}
+    rule = str(values.get("featureSubsetStrategy", "")).lower()
+    if isinstance(est, RandomForestClassifier) and values.get("numTrees", est.getNumTrees()) > 1:
+        sizes = {"auto": math.sqrt(width), "sqrt": math.sqrt(width), "log2": math.log2(width)}
+        if rule in sizes:
+            values["featureSubsetStrategy"] = max(1, math.ceil(sizes[rule]))
+    return tuple(sorted((name, repr(v)) for name, v in values.items()))
+
+
 def tune(name: str, train: DataFrame, slots: list[str], grid: dict[str, list], method: str = "cv",
          max_candidates: int | None = None, parallelism: int = 8):
     """Searches a grid by 3-fold cross-validation (``cv``) or one 80/20 holdout.
 
     Folds are made of a hash of the URL, so copies of a URL never stand on both sides.
     Candidates are scored by the exact ROC AUC of P(phishing). Vectors are assembled once,
-    and up to ``parallelism`` fits run at a time. Returns the best candidate fitted on all
+    up to ``parallelism`` fits run at a time, and candidates that mean the same model share theirs. Returns the best candidate fitted on all
     of ``train``, the list of candidate maps and their mean scores.
     """
     if method not in ("cv", "holdout"):
@@ -288,10 +322,11 @@ def tune(name: str, train: DataFrame, slots: list[str], grid: dict[str, list], m
         return evaluator.evaluate(model.transform(vectors.where(F.col("fold") == k)))
 
     try:
-        tasks = [(i, k) for i in range(len(maps)) for k in held]
+        keys = [fit_key(est, m, len(slots)) for m in maps]
+        tasks = [(keys.index(key), k) for key in dict.fromkeys(keys) for k in held]
         with ThreadPool(min(parallelism, len(tasks))) as pool:
-            found = pool.map(auc, tasks, chunksize=1)
-        scores_ = [sum(found[i : i + len(held)]) / len(held) for i in range(0, len(found), len(held))]
+            found = dict(zip(tasks, pool.map(auc, tasks, chunksize=1)))
+        scores_ = [sum(found[keys.index(key), k] for k in held) / len(held) for key in keys]
         best = est.fit(vectors, maps[best_index(scores_)])
     finally:
         vectors.unpersist()

@@ -53,7 +53,7 @@ def feature_sides(spark: SparkSession, data_dir: str, slots: str = "full40"):
     # Iterative fits read the table many times: even its partitions out by size once.
     table = labelled_features(spark, data_dir, slots).hint("rebalance")
     with persisted(table):
-        yield split(table)
+        yield split(M.for_fits(table))
 
 
 def _rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:

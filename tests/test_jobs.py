@@ -143,3 +143,37 @@ def test_retraining_keeps_the_better_model(spark):
     # The saved model is as good now, so it stays.
     again = {r["candidate"]: r["in_use"] for r in training.retrain_and_promote(spark, folder, "rf", *args, slots=["x"]).collect()}
     assert again == {"current": True, "retrained": False}
+
+
+def test_training_goes_on_after_a_bad_request_and_resumes(spark, monkeypatch):
+    # Made-up URLs: the phishing ones are longer.
+    urls = [(i, f"http://h{i}.example/" + "x" * (i % 7 + 20 * (i % 2)), i % 2, 0, 0, 0, 0, 0) for i in range(80)]
+    rows = spark.createDataFrame(urls, "_c0 long, url string, label int, " + ", ".join(f"{c} int" for c in service.DNS_FEATURES)).persist()
+
+    def request(i, values):
+        return {"request_id": i, "is_stacking": False, "is_processed": False, "model_name": "lr", "search_type": "random",
+                "user_params": [{"name": "maxIter", "values": values}]}
+
+    requests, folder = [request(1, ["5"]), request(2, ["3000000000"]), request(3, ["5"])], tempfile.mkdtemp(prefix="models-")
+    first = {r[0]: r[1:] for r in service.train_all(requests, lambda _: rows, folder)}
+    assert first[2] == (None,) * 7 and first[1] == first[3] and first[1][0] + first[1][1] == 80
+
+    fitted = []
+    fit = service.fit_request
+    monkeypatch.setattr(service, "fit_request", lambda r, side: fitted.append(r["request_id"]) or fit(r, side))
+    again = {r[0]: r[1:] for r in service.train_all([*requests[:2], request(3, ["6"])], lambda _: rows, folder)}
+    assert sorted(fitted) == [2, 3] and again[1] == first[1] and again[2] == (None,) * 7
+    with pytest.raises(Exception):
+        service.train_all(requests[1:2], lambda _: rows, folder)
+
+
+def test_candidates_that_mean_the_same_forest_share_a_fit():
+    est = M.classifier("rf")
+
+    def keys(width, **grid):
+        return [M.fit_key(est, m, width) for m in M.param_maps("rf", grid, est)]
+
+    rules = ["auto", "sqrt", "log2"]
+    assert len(set(keys(36, featureSubsetStrategy=rules))) == 1  # six features each
+    assert len(set(keys(100, featureSubsetStrategy=rules))) == 2  # ten, ten and seven
+    assert len(set(keys(36, featureSubsetStrategy=rules, numTrees=[1]))) == 3  # one tree: auto means all
