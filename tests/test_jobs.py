@@ -110,9 +110,9 @@ def test_train_on_own_file_and_score_a_list(spark, data_root):
     assert row[1] + row[2] == binary and row[-1] > 0.7
     with pytest.raises(FileNotFoundError):
         service.train(spark, folder, request | {"file_path": "/nowhere.parquet"}, models)
-    model = M.load_model(spark, models, "1", known=("1",))
+    M.save_model(M.load_model(spark, models, "1", known=("1",)), M.model_path(models, "lr"))
     urls = ["http://x.example/", None, "", "http://x.example/", "http://[broken"]
-    got = service.score_list(spark, urls, model, tables.dns_answers(spark, folder)).orderBy("position").collect()
+    got = service.score_list(spark, urls, tables.dns_answers(spark, folder), models, "lr").orderBy("position").collect()
     assert [r["url"] for r in got] == urls and got[0][2:] == got[3][2:] and got[1][2:] == got[2][2:]
     assert all(r["confidence"] == max(r["p_phishing"], 1 - r["p_phishing"]) for r in got)
 
@@ -177,3 +177,23 @@ def test_candidates_that_mean_the_same_forest_share_a_fit():
     assert len(set(keys(36, featureSubsetStrategy=rules))) == 1  # six features each
     assert len(set(keys(100, featureSubsetStrategy=rules))) == 2  # ten, ten and seven
     assert len(set(keys(36, featureSubsetStrategy=rules, numTrees=[1]))) == 3  # one tree: auto means all
+
+
+def test_score_any_table_with_a_saved_stack(spark):
+    # Made-up URLs: the phishing ones are longer.
+    dns = dict.fromkeys(service.DNS_FEATURES, 0)
+    rows = spark.createDataFrame([{"url": f"http://h{i}.example/" + "x" * 30 * (i % 2), "label": i % 2, **dns} for i in range(40)])
+    stages = [service.UrlFeaturizer(inputCol="url", slots="core36"), *M.stack_pipeline(["rf", "lr"], "rf", service.CORE36).getStages()]
+    models, out = tempfile.mkdtemp(prefix="models-"), os.path.join(tempfile.mkdtemp(prefix="scores-"), "scores")
+    M.save_model(service.Pipeline(stages=stages).fit(rows), M.model_path(models, service.stack_name(["rf", "lr"], "rf")))
+
+    mine = spark.createDataFrame([("a", "http://z.example/" + "x" * 30), ("b", "http://z.example/"), ("b", "http://z.example/"), ("c", None)], "name string, url string")
+    answers = spark.createDataFrame([], tables.DNS_ANSWERS_SCHEMA)
+    with pytest.raises(ValueError):
+        service.score_table(spark, mine, "name", answers, out, models, "svm", ["rf"])
+    with pytest.raises(FileNotFoundError):
+        service.score_table(spark, mine, "name", answers, out, models, "rf", ["lr", "rf"])
+    assert not os.path.exists(out)
+    service.score_table(spark, mine, "name", answers, out, models, "rf", ["rf", "lr"])
+    got = [(r["name"], r["base_predictions"], r["prediction"]) for r in spark.read.parquet(out).orderBy("name").collect()]
+    assert got[:3] == [("a", [1, 1], 1), ("b", [0, 0], 0), ("b", [0, 0], 0)] and got[3][0] == "c"
