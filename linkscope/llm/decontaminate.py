@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkscope.llm.repeats import version_of
+from linkscope.llm.scripts import spaced
 from linkscope.sources.tables import table_path
 from linkscope.workspace import checkpoint_dir
 
@@ -25,8 +26,11 @@ MAX_BROADCAST_ROWS = 2_000_000
 
 
 def shingle_hashes(text: Column, width: int) -> Column:
-    """Hashes of every ``width`` consecutive words, lower case, signs ignored; empty for shorter texts."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    """Hashes of every ``width`` consecutive words, lower case, signs ignored; empty for shorter texts.
+
+    In scripts without blanks between words, each letter counts as a word.
+    """
+    words = F.split(F.trim(F.regexp_replace(F.lower(spaced(text)), r"[^\p{L}\p{N}]+", " ")), " ")
     return F.transform(F.array(words), lambda w: F.when(
         F.size(w) >= width,
         F.transform(F.sequence(F.lit(1), F.size(w) - width + 1), lambda i: F.xxhash64(*(F.get(w, i + k - 1) for k in range(width)))),

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkscope.llm.components import FREQUENT
+from linkscope.llm.scripts import word_count
 from linkscope.sources.tables import table_path
 from linkscope.workspace import scratch_path
 
@@ -37,9 +38,10 @@ def text_form(text: str = "text") -> Column:
 
 
 def token_count(text: str = "text") -> Column:
-    """Words split by blanks, at least 1; 1 for NULL."""
+    """Words split by blanks, and each letter of scripts that have none; at least 1, also for NULL."""
     t = F.coalesce(F.col(text), F.lit(""))
-    return (F.char_length(t) - F.char_length(F.translate(t, " ", "")) + 1).cast("bigint")
+    blanks = F.char_length(t) - F.char_length(F.translate(t, " ", ""))
+    return word_count(t, blanks + 1).cast("bigint")
 
 
 def rake(tokens: np.ndarray, shares: list[np.ndarray], budget: float, places: list[np.ndarray] | None = None) -> np.ndarray:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from linkscope.llm import decontaminate, language, quality, repeats, similarity
+from linkscope.llm import decontaminate, language, mixing, quality, repeats, similarity
 from linkscope.llm.components import components, join_counted
 from linkscope.llm.hashing import WordHasher, hashed_rows, windows
 
@@ -194,6 +194,21 @@ def test_contamination_without_ids(spark):
     assert kept.columns == docs.columns and {tuple(r) for r in kept.collect()} == {(None, "a clean text without an id"), (None, None), (2, "clean")}
 
 
+def test_contamination_in_scripts_without_blanks(spark):
+    # Made-up items, one copied into a longer text, one with its letters in another order.
+    items = spark.createDataFrame([(1, "水在什么温度下会沸腾？"), (2, "ที่ไหนมีน้ำมากที่สุด")], "item_id bigint, text string")
+    docs = table(spark, ["昨天我们读到：水在什么温度下会沸腾？没有人知道答案。", "腾沸会下度温么什在水", "เขาถามว่า ที่ไหนมีน้ำมากที่สุด แล้วก็เงียบ", "a b c d e f"])
+    found = {(r["doc_id"], r["item_id"]) for r in decontaminate.contained_items(docs, items).collect()}
+    first = min(r["doc_id"] for r in docs.collect())
+    assert found == {(first, 1), (first + 2, 2)}
+
+
+def test_tokens_of_scripts_without_blanks(spark):
+    texts = [("one two three", 3), ("水在什么温度", 6), ("Tom 说 好", 3), ("Tom说 ok好", 4), ("", 1), (None, 1)]
+    rows = spark.createDataFrame(texts, "text string, n long").select("n", mixing.token_count().alias("got")).collect()
+    assert [r["got"] for r in rows] == [r["n"] for r in rows]
+
+
 def test_contamination_without_items(spark):
     none = spark.createDataFrame([], "item_id bigint, text string")
     assert decontaminate.contained_items(table(spark, ["a b c d e f"]), none).count() == 0
