@@ -189,9 +189,13 @@ def document_quality(spark: SparkSession, data_dir: str, max_rows: int = 12_000)
 
     Documents whose crc32(doc_id as text) leaves 1 on division by 3 are held out.
     At most ``max_rows`` labelled documents, chosen by a hash of their id, are learned from.
+    Without documents there are no rows; documents without any labelled text are an error.
     """
     docs = spark.read.parquet(table_path(data_dir, "documents")).select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    if docs.isEmpty():
+        return docs.select("doc_id", held_out.alias("held_out"), F.lit(None).cast("double").alias("score"),
+                           F.lit(None).cast("int").alias("predicted"))
     chosen = (spark.read.parquet(table_path(data_dir, "labels")).where("quality in (0, 1)").where(~held_out)
               .select("doc_id", F.col("quality").cast("int").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_rows))

@@ -161,6 +161,13 @@ def test_components_of_chain_and_star(spark):
     assert components(spark.createDataFrame([], "u bigint, v bigint")).count() == 0
 
 
+def test_quality_without_documents(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(str(tmp_path / "labels.parquet"))
+    found = quality.document_quality(spark, str(tmp_path))
+    assert found.columns == ["doc_id", "held_out", "score", "predicted"] and found.count() == 0
+
+
 # ---- contamination ----
 
 def test_frequent_rare_and_missing_keys_are_looked_up(spark, monkeypatch):
