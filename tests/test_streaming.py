@@ -116,6 +116,24 @@ def test_counts_grow_over_files_and_restarts(spark):
     assert windows == {(T0, 5, 3), (T0 + 5 * minute, 1, 1), late} and days[day] == 3.0
 
 
+def test_small_files_share_a_batch(spark):
+    folder, work = tempfile.mkdtemp(prefix="stream-in-"), tempfile.mkdtemp(prefix="stream-out-")
+    os.mkdir(os.path.join(folder, "score_requests.parquet"))
+    for i in range(6):
+        _write(folder, f"score_requests.parquet/part-{i}.parquet", [_req(i), _req(i + 1)])
+    assert jobs.request_dedup_stream(spark, folder, work).count() == 7
+    assert len(os.listdir(os.path.join(work, "table"))) == 1
+    single = jobs.table_stream(spark, folder, "score_requests", SCORE_REQUESTS_SCHEMA, bytes_per_batch=1)
+    out = os.path.join(work, "single")
+    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    query = rq.append_batches(rq.dedup(single), out, os.path.join(work, "single_checkpoint"))
+    jobs.run_to_end(query)
+    assert len(os.listdir(out)) == 6 and rq.read_batches(spark, out, SCORE_REQUESTS_SCHEMA).count() == 7
+    # The state was kept on disk, and the session's own setting is as it was.
+    assert any("rocksdb" in name.lower() for name in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == before
+
+
 def test_unfinished_batches_do_not_count(spark):
     table = os.path.join(tempfile.mkdtemp(prefix="stream-out-"), "table")
     assert rq.read_batches(spark, table, "id bigint").count() == 0
