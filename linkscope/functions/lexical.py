@@ -153,18 +153,19 @@ def pattern_features(u: Column, parts: Column) -> dict[str, Column]:
 def url_entropy(u: Column) -> Column:
     """Shannon entropy, in bits, of the code points of ``u`` (0.0 when empty).
 
-    For each distinct code point the count comes from a native string
-    ``replace``, so the only interpreted step is one ``aggregate`` over the
-    distinct characters (tens per URL), not over every character.
+    Each distinct code point is counted once, by the bytes that a native ``replace``
+    takes away; these lengths are stored, while counting characters reads the text.
     """
     n = F.length(u).cast("double")
     distinct = F.array_distinct(F.split(u, ""))
 
-    def step(acc: Column, c: Column) -> Column:
-        p = (F.length(u) - F.length(F.replace(u, c, F.lit("")))).cast("double") / n
-        return acc - p * F.log2(p)
+    def share(c: Column) -> Column:
+        removed = F.octet_length(u) - F.octet_length(F.replace(u, c, F.lit("")))
+        return (removed / F.octet_length(c)) / n
 
-    return F.when(n > 0, F.aggregate(distinct, F.lit(0.0), step)).otherwise(F.lit(0.0))
+    # The shares are an array of their own, so the sum reads each one instead of counting it again.
+    return F.when(n > 0, F.aggregate(F.transform(distinct, share), F.lit(0.0), lambda acc, p: acc - p * F.log2(p))) \
+        .otherwise(F.lit(0.0))
 
 
 def symbol_counts(u: Column) -> dict[str, Column]:

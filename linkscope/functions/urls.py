@@ -64,7 +64,8 @@ def _lit(s: str) -> Column:
 
 def count_char(s: Column, ch: str) -> Column:
     """Occurrences of a literal substring, counted without overlap."""
-    return ((F.length(s) - F.length(F.replace(s, _lit(ch), _lit("")))) / len(ch)).cast("int")
+    removed = F.octet_length(s) - F.octet_length(F.replace(s, _lit(ch), _lit("")))
+    return (removed / len(ch.encode())).cast("int")
 
 
 def sanitize(u: Column) -> Column:

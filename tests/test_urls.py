@@ -6,8 +6,9 @@ import urllib.parse
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from linkscope.functions.lexical import FULL40, LEXICAL35
+from linkscope.functions.lexical import FULL40, LEXICAL35, url_entropy
 from linkscope.operators.featurize import with_lexical_features, with_url_parts
 
 # url, url_length, num_dots, num_hyphens, subdomain_level, path_level, no_https, random_string,
@@ -147,3 +148,12 @@ def test_processed_table_round_trips(spark, data_root):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, suffix
     with pytest.raises(ValueError):
         read_processed(spark, base + ".json")
+
+
+def test_entropy_counts_each_character_once(spark):
+    texts = ["", "aaaa", "http://a.example/?q=1", "éé🙂a"]
+    df = spark.createDataFrame([(t,) for t in texts], "u string").select("u", url_entropy(F.col("u")).alias("h"))
+    for r in df.collect():
+        shares = [r["u"].count(c) / len(r["u"]) for c in set(r["u"])]
+        assert abs(r["h"] + sum(p * math.log2(p) for p in shares)) < 1e-12
+    assert str(url_entropy(F.col("u"))).count("replace(") == 1
