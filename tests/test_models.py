@@ -1,8 +1,12 @@
 """Training invariants: metrics in range, saved models reload and score the same."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from linkscope.plans import models as M
+from linkscope.plans import training
+
 
 def test_train_lr_and_reload(spark, data_root):
     import os
@@ -51,3 +55,16 @@ def test_preset_grid_sample_is_seeded(spark):
     a = M.param_maps("rf", M.PRESET_GRIDS["rf"], max_candidates=4)
     b = M.param_maps("rf", M.PRESET_GRIDS["rf"], max_candidates=4)
     assert len(a) == 4 and [M.params_text(m) for m in a] == [M.params_text(m) for m in b]
+
+
+def test_fitted_models_serve_as_bases_of_a_stack(spark, monkeypatch):
+    rows = [(i, float(i % 7), float(i % 5), int(i % 7 > 3)) for i in range(80)]
+    train = spark.createDataFrame(rows, "_c0 bigint, a double, b double, label int").coalesce(1).cache()
+    fits, fit = [], GBTClassifier._fit
+    monkeypatch.setattr(GBTClassifier, "_fit", lambda self, data: fits.append(1) or fit(self, data))
+    fitted = {"gbt": M.single_pipeline("gbt", ["a", "b"]).fit(train)}
+    reused = training.fit_stack(train, ["gbt"], slots=["a", "b"], fitted=fitted)
+    assert len(fits) == 1
+    whole = training.fit_stack(train, ["gbt"], slots=["a", "b"])
+    one, other = (training.score_stack(m, train).select("_c0", "base_predictions", "prediction").collect() for m in (reused, whole))
+    assert sorted(one) == sorted(other)
