@@ -9,6 +9,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from linkscope.functions.lexical import CORE36, DNS_FEATURES
 from linkscope.plans import dns, profile, service, training
 from linkscope.plans import models as M
 from linkscope.sources import tables
@@ -197,3 +198,17 @@ def test_score_any_table_with_a_saved_stack(spark):
     service.score_table(spark, mine, "name", answers, out, models, "rf", ["rf", "lr"])
     got = [(r["name"], r["base_predictions"], r["prediction"]) for r in spark.read.parquet(out).orderBy("name").collect()]
     assert got[:3] == [("a", [1, 1], 1), ("b", [0, 0], 0), ("b", [0, 0], 0)] and got[3][0] == "c"
+
+
+def test_urls_are_read_once_for_all_fits_of_a_model(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def row(i):
+        read.add(1)
+        return (f"http{'s' * (i % 2)}://a{i}.example/", i % 2, 0, 0, 0, 0, 0)
+
+    schema = "url string, label int, " + ", ".join(f"{c} int" for c in DNS_FEATURES)
+    rows = spark.createDataFrame(spark.sparkContext.parallelize(range(60), 2).map(row), schema)
+    model = service.fit_scoring_model(M.stack_pipeline(["rf", "lr"], "rf", CORE36), rows)
+    assert read.value == 60
+    assert model.transform(rows).where("prediction = label").count() == 60
