@@ -1,15 +1,21 @@
-"""Lexical URL features as native column expressions, and the named slot orders.
+"""Lexical URL features as column expressions, and the named slot orders.
 
 Every feature reads either the raw URL (NULL read as ``''``) or the parts
 produced by :func:`linkscope.functions.urls.url_parts`. Counts keep the
 historical definitions models were trained with, including ``num_dots`` and
 ``num_hyphens`` being one below the true count.
+
+Features of the parse are native expressions. Everything that counts characters of
+the raw URL comes from :func:`character_counts`, which reads a batch of URLs once.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from linkscope.functions.urls import count_char
 
@@ -94,14 +100,59 @@ def _flag(c: Column) -> Column:
     return F.coalesce(c, F.lit(False)).cast("int")
 
 
+def _characters(text: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Row number and code of each character of a batch of non-NULL texts; equal codes, equal characters."""
+    ends = np.frombuffer(text.buffers()[1], np.int32)[text.offset:text.offset + len(text) + 1]
+    data = text.buffers()[2]
+    octets = np.frombuffer(data, np.uint8)[ends[0]:ends[-1]] if data else np.empty(0, np.uint8)
+    rows = np.repeat(np.arange(len(text)), np.diff(ends))
+    if not len(octets) or octets.max() < 0x80:
+        return rows, octets.astype(np.int64)
+    # A character is its first byte and the continuation bytes that follow.
+    first = np.flatnonzero((octets & 0xC0) != 0x80)
+    sizes = np.diff(first, append=len(octets))
+    codes = octets[first].astype(np.int64)
+    for k in (1, 2, 3):
+        longer = np.flatnonzero(sizes > k)
+        codes[longer] = codes[longer] << 8 | octets[first[longer] + k]
+    return rows[first], codes
+
+
+_CHARACTER_COUNTS = StructType([StructField("digits", IntegerType()), StructField("letters", IntegerType()),
+                                StructField("entropy", DoubleType()),
+                                *(StructField(name, IntegerType()) for name, _ in SYMBOL_COUNTS)])
+
+
+@F.arrow_udf(_CHARACTER_COUNTS)
+def character_counts(text: pa.Array) -> pa.Array:
+    """ASCII digits and letters, entropy in bits, and the fourteen symbol counts of each non-NULL text."""
+    n = len(text)
+    rows, codes = _characters(text.cast(pa.string()))
+    other = codes >= 0x80
+    ascii_rows, ascii_codes = (rows[~other], codes[~other]) if other.any() else (rows, codes)
+    table = np.bincount(ascii_rows << 7 | ascii_codes, minlength=n << 7).reshape(n, 0x80)
+    owners, symbols = np.nonzero(table)
+    rare, rare_times = np.unique(rows[other] << 32 | codes[other], return_counts=True)
+    owners, times = np.concatenate([owners, rare >> 32]), np.concatenate([table[owners, symbols], rare_times])
+    share = times / np.bincount(rows, minlength=n)[owners]
+    out = {"digits": table[:, ord("0"):ord("9") + 1].sum(axis=1),
+           "letters": table[:, ord("A"):ord("Z") + 1].sum(axis=1) + table[:, ord("a"):ord("z") + 1].sum(axis=1),
+           # Taken from 0.0, so that a text of one repeated character gives 0.0 and not -0.0.
+           "entropy": 0.0 - np.bincount(owners, weights=share * np.log2(share), minlength=n)}
+    out |= {name: table[:, ord(symbol)] for name, symbol in SYMBOL_COUNTS}
+    out = {name: v if name == "entropy" else v.astype(np.int32) for name, v in out.items()}
+    return pa.StructArray.from_arrays([pa.array(v) for v in out.values()], names=list(out))
+
+
 def size_features(u: Column) -> dict[str, Column]:
     """Length and character-class counts of the raw URL ``u`` (non-NULL)."""
+    counts = character_counts(u)
     return {
         "url_length": F.length(u),
-        "num_dots": count_char(u, ".") - 1,
-        "num_hyphens": count_char(u, "-") - 1,
-        "num_digits": F.regexp_count(u, F.lit("[0-9]")).cast("int"),
-        "num_alpha": F.regexp_count(u, F.lit("[a-zA-Z]")).cast("int"),
+        "num_dots": counts["num_dot"] - 1,
+        "num_hyphens": counts["num_dash"] - 1,
+        "num_digits": counts["digits"],
+        "num_alpha": counts["letters"],
     }
 
 
@@ -155,6 +206,7 @@ def url_entropy(u: Column) -> Column:
 
     Each distinct code point is counted once, by the bytes that a native ``replace``
     takes away; these lengths are stored, while counting characters reads the text.
+    This is the native form, for a few rows; :func:`character_counts` gives the same far faster.
     """
     n = F.length(u).cast("double")
     distinct = F.array_distinct(F.split(u, ""))
@@ -170,7 +222,8 @@ def url_entropy(u: Column) -> Column:
 
 def symbol_counts(u: Column) -> dict[str, Column]:
     """Occurrences of each of the fourteen symbols in the raw URL ``u``."""
-    return {name: count_char(u, ch) for name, ch in SYMBOL_COUNTS}
+    counts = character_counts(u)
+    return {name: counts[name] for name, _ in SYMBOL_COUNTS}
 
 
 def lexical_features(u: Column, parts: Column) -> dict[str, Column]:
@@ -180,6 +233,6 @@ def lexical_features(u: Column, parts: Column) -> dict[str, Column]:
     exprs.update(host_features(parts))
     exprs.update(path_features(parts))
     exprs.update(pattern_features(u, parts))
-    exprs["url_entropy"] = url_entropy(u)
+    exprs["url_entropy"] = character_counts(u)["entropy"]
     exprs.update(symbol_counts(u))
     return {name: exprs[name] for name in LEXICAL35}

@@ -70,8 +70,10 @@ def count_char(s: Column, ch: str) -> Column:
 
 def sanitize(u: Column) -> Column:
     """Rule 1: strip leading C0 controls and spaces, drop tabs, CR and LF."""
-    stripped = F.regexp_replace(u, r"^[\x00-\x20]+", "")
-    return F.regexp_replace(stripped, r"[\t\r\n]", "")
+    out = F.ltrim(u, _lit("".join(map(chr, range(0x21)))))
+    for c in "\t\r\n":
+        out = F.replace(out, _lit(c), _lit(""))
+    return out
 
 
 def url_parts(url: Column) -> Column:
@@ -113,12 +115,10 @@ def with_parts(df, url_col: str, out: str):
     """
     t = [f"_{out}_{k}" for k in ("s", "scheme", "auth", "rpath", "valid", "rhost")]
     s_, scheme, auth, rpath, valid, rhost = (F.col(c) for c in t)
-    df = df.withColumn(t[0], sanitize(F.coalesce(F.col(url_col), _lit(""))))
-    df = df.withColumns({
-        t[1]: F.lower(F.regexp_extract(s_, URL_PATTERN, 1)),
-        t[2]: F.regexp_extract(s_, URL_PATTERN, 2),
-        t[3]: F.regexp_extract(s_, URL_PATTERN, 3),
-    }).drop(t[0])
+    # One match gives all three groups, on a line each: sanitized text has no line feed of its own.
+    groups = F.regexp_replace(sanitize(F.coalesce(F.col(url_col), _lit(""))), rf"(?s){URL_PATTERN}.*", "$1\n$2\n$3")
+    df = df.withColumn(t[0], F.split(groups, "\n", 3))
+    df = df.withColumns({t[1]: F.lower(F.get(s_, 0)), t[2]: F.get(s_, 1), t[3]: F.get(s_, 2)}).drop(t[0])
     has_open, has_close = F.instr(auth, "[") > 0, F.instr(auth, "]") > 0
     bracketed = F.regexp_extract(auth, r"\[([^\]]*)", 1)
     hostinfo = F.substring_index(auth, "@", -1)

@@ -1,7 +1,7 @@
 """URL parsing and featurizing queries over the stored feed.
 
 Every query reads the feed with its declared schema and keeps one row per
-export index ``_c0`` (rows sharing it are copies). All features are native
+export index ``_c0`` (rows sharing it are copies). All features are column
 expressions, so featurizing is a single scan with no shuffle beyond the
 de-duplication and the DNS join.
 """
