@@ -3,6 +3,7 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkscope.operators import smote
@@ -33,6 +34,17 @@ def test_neighbours_match_brute_force(spark):
         assert all(abs(d - c[0]) < 1e-9 for (_, _, d), c in zip(mine, cands))
 
 
+def test_nearest_vectors_are_exact_across_many_small_cells(spark):
+    rows = list({tuple(v): (k, v) for k, v in _rows(n=150, dims=3)[:150]}.values()) + [(3000, [900.0, 0.0, 0.0]), (3001, [0.0, 0.5, 0.1])]
+    df = spark.createDataFrame(rows, "vid bigint, features array<double>")
+    got = {}
+    for r in smote.nearest_vectors(df, cell_rows=4).collect():
+        got.setdefault(r["vid"], []).append((r["distance"], r["nid"]))
+    for key, v in rows:
+        want = sorted((math.dist(v, w), k) for k, w in rows if k != key)[:5]
+        assert sorted(got[key]) == [(pytest.approx(d), k) for d, k in want], key
+
+
 def test_oversample_balances_and_interpolates(spark):
     rows = [(i, 0, [float(i % 7), 1.0]) for i in range(60)] + [(100 + i, 1, [float(i), 2.0]) for i in range(15)]
     df = spark.createDataFrame(rows, "_c0 bigint, label int, features array<double>")
