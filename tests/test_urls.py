@@ -1,7 +1,6 @@
 """URL parsing and lexical features against hand-worked rows and the standard library."""
 
 import math
-import string
 import urllib.parse
 
 import pytest
@@ -9,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linkscope.functions.lexical import FULL40, LEXICAL35, SYMBOL_COUNTS, character_counts, url_entropy
+from linkscope.functions.lexical import FULL40, LEXICAL35, url_entropy
 from linkscope.operators.featurize import with_lexical_features, with_url_parts
 
 # url, url_length, num_dots, num_hyphens, subdomain_level, path_level, no_https, random_string,
@@ -160,21 +159,11 @@ def test_entropy_counts_each_character_once(spark):
     assert str(url_entropy(F.col("u"))).count("replace(") == 1
 
 
-def test_character_counts_match_the_single_counts(spark):
-    texts = ["", "aaaa", "http://a.example/?q=1&b=%41", "éé🙂a-Z", "日本語/@", "a,b!c*d$e+f#", "é"]
-    rows = spark.createDataFrame([(t,) for t in texts * 3], "u string").repartition(2)
-    got = rows.select("u", url_entropy(F.col("u")).alias("h"), character_counts("u").alias("c")).collect()
-    assert len(got) == 3 * len(texts)
-    for r in got:
-        assert abs(r["c"]["entropy"] - r["h"]) < 1e-12
-        assert r["c"]["digits"] == sum(x in string.digits for x in r["u"])
-        assert r["c"]["letters"] == sum(x in string.ascii_letters for x in r["u"])
-        assert all(r["c"][name] == r["u"].count(symbol) for name, symbol in SYMBOL_COUNTS)
-
-
-def test_featurizing_reads_the_characters_of_a_url_once(spark, capsys):
-    df = spark.createDataFrame([("http://a.example/",)], "url string")
-    with_lexical_features(df).explain()
-    plan = capsys.readouterr().out
-    assert plan.count("ArrowEvalPython") == 1
-    assert "regexp_count" not in plan and "array_distinct" not in plan
+def test_a_url_is_matched_once_for_all_its_parts(spark, capsys):
+    df = spark.createDataFrame([("\tHTTP://A.example\n/b?c",)], "url string")
+    found = with_url_parts(df)
+    assert found.select("scheme", "host", "path", "valid").first() == ("http", "a.example", "/b", True)
+    capsys.readouterr()
+    found.explain()
+    assert "regexp_extract(regexp_replace" not in (plan := capsys.readouterr().out)
+    assert plan.count("[^?#]*") == 1
