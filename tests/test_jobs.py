@@ -168,6 +168,22 @@ def test_training_goes_on_after_a_bad_request_and_resumes(spark, monkeypatch):
         service.train_all(requests[1:2], lambda _: rows, folder)
 
 
+def test_stacks_over_one_table_share_their_bases(spark, monkeypatch):
+    # Made-up URLs: most of the phishing ones are longer.
+    urls = [(i, f"http://h{i}.example/" + "x" * (i % 7 + 20 * (i % 2)), int(i % 2 and i % 5 > 0), 0, 0, 0, 0, 0) for i in range(80)]
+    rows = spark.createDataFrame(urls, "_c0 long, url string, label int, " + ", ".join(f"{c} int" for c in service.DNS_FEATURES)).persist()
+    requests = [{"request_id": i, "is_stacking": True, "is_processed": False, "model_name": "lr", "base_model_names": bases,
+                 "meta_model_name": "rf"} for i, bases in enumerate([["lr"], ["rf", "lr"]])]
+    alone = service.train_alike(requests[1:], rows, tempfile.mkdtemp(prefix="models-"))
+
+    made, classifier = [], M.classifier
+    monkeypatch.setattr(M, "classifier", lambda name, features_col=M.FEATURES, **more: (
+        made.append((name, features_col)) or classifier(name, features_col, **more)))
+    together = service.train_all(requests, lambda _: rows, tempfile.mkdtemp(prefix="models-"))
+    assert sorted(name for name, col in made if col == M.FEATURES) == ["lr", "rf"]
+    assert [r for r in together if r[0] == 1] == alone
+
+
 def test_candidates_that_mean_the_same_forest_share_a_fit():
     est = M.classifier("rf")
 
